@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import columns as C
@@ -397,3 +397,85 @@ def city_hop_transitions(spark, data_dir, seconds: int = 3600):
         "card_num", F.col("trans_id").alias("from_trans_id"), F.col("to1_trans_id").alias("to_trans_id"),
         F.col("terminal_city").alias("from_city"), F.col("to1_terminal_city").alias("to_city"),
         gap.cast("long").alias("seconds_apart"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Day-by-day replays
+# ---------------------------------------------------------------------------------------------
+
+MONTH = [_dt.datetime(2025, 3, 1) + _dt.timedelta(days=i) for i in range(31)]
+
+
+def _as_known_on(spark, data_dir, day: _dt.datetime) -> dict[str, DataFrame]:
+    """The inputs as they stood on the evening of `day`: feed files dated `day`, and source rows
+    changed before the next midnight."""
+    nxt = C.ts(day + _dt.timedelta(days=1))
+    out = {}
+    for name, feed in (("txn_feed", "transactions"), ("terminal_feed", "terminals"),
+                       ("blacklist_feed", "passport_blacklist")):
+        out[name] = raw(spark, data_dir, name).where(C.parse_file_date("file_name", feed) == C.ts(day))
+    for name in ("src_cards", "src_accounts", "src_clients"):
+        out[name] = raw(spark, data_dir, name).where(C.change_time() < nxt)
+    return out
+
+
+def daily_report_backfill(spark, data_dir, days=None, warehouse_root: str | None = None):
+    """Replay the month one day at a time: each day loads that day's files and the source changes
+    known by then, commits, and writes the next morning's report partition. Returns every day's report."""
+    wh = W.Warehouse(spark, warehouse_root or fresh_folder(spark, "backfill"))
+    listing = raw(spark, data_dir, "landing_files")
+    for day in days or MONTH:
+        W.run_daily(wh, _as_known_on(spark, data_dir, day), day + _dt.timedelta(days=1), listing=listing)
+    return wh.read_report()
+
+
+def incremental_client_history(spark, data_dir, days=None):
+    """Run the client extract and history load once a day; returns the history after the last day."""
+    wh = W.Warehouse(spark, fresh_folder(spark, "client-history"))
+    src = raw(spark, data_dir, "src_clients")
+    for day in days or MONTH:
+        run = wh.begin()
+        run.load_source("clients", src.where(C.change_time() < C.ts(day + _dt.timedelta(days=1))))
+        run.commit()
+    out = wh.table("clients_hist")
+    if out is None:
+        out = spark.createDataFrame([], source_history(spark, data_dir, "clients").schema)
+    return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Migration reconciliation
+# ---------------------------------------------------------------------------------------------
+
+def legacy_compatible_report(spark, data_dir):
+    """The report as the system being replaced computed it, defects included, to reconcile against
+    during migration. It differs from `fraud_report` in how the dimensions were kept:
+
+    - terminals get a new version only when type, city and address all differ, and closing a
+      version overwrites its attributes with its successor's, so history shows later values;
+    - cards, accounts and clients hold only their latest source row, so a key's first version starts
+      at its latest change and earlier transactions find no owner;
+    - transaction amounts keep only the first space-separated token.
+    Feed files are admitted as the new warehouse admits them; the fraud rules are unchanged.
+    """
+    feed = raw(spark, data_dir, "txn_feed")
+    feed = feeds.admitted_rows(feed, raw(spark, data_dir, "landing_files"))
+    legacy = feed.withColumn("amount", F.split(F.col("amount"), " ").getItem(0))
+    valid = feeds.parse_transaction_feed(legacy)
+    tx = scd.scd1_upsert(None, valid, "trans_id", W.TXN_ATTRS)
+    term = terminal_history(spark, data_dir, mode="all")
+    nxt = F.lead(F.struct(*W.TERMINAL_ATTRS, "deleted_flg")).over(
+        Window.partitionBy("terminal_id").orderBy("effective_from"))
+    term = term.withColumn("_next", nxt).select(
+        "terminal_id",
+        *[F.when(F.col("_next.deleted_flg") == "N", F.col(f"_next.{a}")).otherwise(F.col(a)).alias(a)
+          for a in W.TERMINAL_ATTRS],
+        *scd.VERSION_COLUMNS)
+    dims = []
+    for name in ("cards", "accounts", "clients"):
+        key, attrs, _ = W.SOURCES[name]
+        src = scd.extract_changes(raw(spark, data_dir, f"src_{name}"), C.LOAD_EVERYTHING)
+        latest = src.groupBy(key).agg(F.max(F.struct("change_dt", *attrs)).alias("_l")).select(
+            key, *[F.col(f"_l.{a}").alias(a) for a in attrs], F.col("_l.change_dt").alias("change_dt"))
+        dims.append(scd.scd2_from_changes(None, latest, key, attrs))
+    return fraud.fraud_report(tx, term, *dims, blacklist_table(spark, data_dir), AS_OF)

@@ -19,8 +19,12 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for one job: the shared definitions as a WITH clause, then its SELECT."""
+    return statement_from((_HERE / f"{name}.sql").read_text())
+
+
+def statement_from(body: str) -> str:
+    """A final SELECT over the shared definitions, made into one complete statement."""
     shared = (_HERE / f"{_SHARED}.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
     lines = [ln for ln in shared.splitlines() if not ln.lstrip().startswith("--")]
     return "WITH " + "\n".join(lines) + "\n" + body
 
