@@ -35,32 +35,39 @@ def inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 # ---------------------------------------------------------------------------------------------
-# Warehouse tables derived in one plan (a full load from empty)
+# Warehouse tables derived from the raw inputs (equal to a full load from empty)
 # ---------------------------------------------------------------------------------------------
+# Each is materialised once with a reliable checkpoint (written under spark.checkpoint.dir), so
+# that operators using a table in several branches read files instead of re-deriving it, and so that
+# a lost executor costs a re-read rather than a replay of the whole derivation.
+
+def _materialise(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
 
 def transactions_table(spark, data_dir) -> DataFrame:
     valid = feeds.parse_transaction_feed(raw(spark, data_dir, "txn_feed"))
-    return scd.scd1_upsert(None, valid, "trans_id", W.TXN_ATTRS).select(
-        "trans_id", *W.TXN_ATTRS, "create_dt", "update_dt")
+    return _materialise(scd.scd1_upsert(None, valid, "trans_id", W.TXN_ATTRS).select(
+        "trans_id", *W.TXN_ATTRS, "create_dt", "update_dt"))
 
 
 def blacklist_table(spark, data_dir) -> DataFrame:
     parsed = feeds.parse_blacklist_feed(raw(spark, data_dir, "blacklist_feed")).select(
         F.col("passport").alias("passport_num"), "entry_dt", "file_date")
-    return scd.insert_or_touch(None, parsed, "passport_num", ["entry_dt"]).select(
-        "passport_num", "entry_dt", "create_dt", "update_dt")
+    return _materialise(scd.insert_or_touch(None, parsed, "passport_num", ["entry_dt"]).select(
+        "passport_num", "entry_dt", "create_dt", "update_dt"))
 
 
 def terminal_history(spark, data_dir, mode: str = "any") -> DataFrame:
     snaps = feeds.parse_terminal_snapshots(raw(spark, data_dir, "terminal_feed"))
-    return scd.scd2_from_snapshots(None, snaps, "terminal_id", W.TERMINAL_ATTRS, mode=mode).select(
-        "terminal_id", *W.TERMINAL_ATTRS, *scd.VERSION_COLUMNS)
+    return _materialise(scd.scd2_from_snapshots(None, snaps, "terminal_id", W.TERMINAL_ATTRS, mode=mode).select(
+        "terminal_id", *W.TERMINAL_ATTRS, *scd.VERSION_COLUMNS))
 
 
 def source_history(spark, data_dir, name: str) -> DataFrame:
     key, attrs, _ = W.SOURCES[name]
     changes = scd.extract_changes(raw(spark, data_dir, f"src_{name}"), C.LOAD_EVERYTHING)
-    return scd.scd2_from_changes(None, changes, key, attrs).select(key, *attrs, *scd.VERSION_COLUMNS)
+    return _materialise(scd.scd2_from_changes(None, changes, key, attrs).select(key, *attrs, *scd.VERSION_COLUMNS))
 
 
 def _dims(spark, data_dir):

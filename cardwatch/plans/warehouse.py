@@ -44,6 +44,15 @@ SOURCES = {
 FEEDS = ["transactions", "passport_blacklist", "terminals", "cards", "accounts", "clients"]
 TABLES = ["transactions", "passport_blacklist", "terminals_hist", "cards_hist", "accounts_hist", "clients_hist"]
 
+TXN_TABLE_SCHEMA = T.StructType([
+    T.StructField("trans_id", T.StringType()), T.StructField("trans_date", T.TimestampNTZType()),
+    T.StructField("card_num", T.StringType()), T.StructField("oper_type", T.StringType()),
+    T.StructField("amt", T.DecimalType(18, 2)), T.StructField("oper_result", T.StringType()),
+    T.StructField("terminal", T.StringType()), T.StructField("create_dt", T.TimestampNTZType()),
+    T.StructField("update_dt", T.TimestampNTZType()),
+])
+PART_SCHEMAS = {"transactions": TXN_TABLE_SCHEMA}
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -57,6 +66,8 @@ class Commit:
     run: int = 0
     watermarks: dict[str, _dt.datetime] = field(default_factory=dict)
     locations: dict[str, str] = field(default_factory=dict)
+    # Tables kept as one folder per partition value: table -> {partition value -> folder}.
+    parts: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def watermark(self, feed: str) -> _dt.datetime:
         return self.watermarks.get(feed, C.LOAD_EVERYTHING)
@@ -110,12 +121,31 @@ class Warehouse:
         for r in rows:
             if r["kind"] == "watermark":
                 c.watermarks[r["name"]] = r["last_update"]
-            else:
+            elif r["kind"] == "table":
                 c.locations[r["name"]] = r["location"]
+            else:
+                table, value = r["name"].split("/", 1)
+                c.parts.setdefault(table, {})[value] = r["location"]
         return c
 
+    def list_partitions(self, path: str, column: str) -> list[str]:
+        """Values of `column` among the `column=value` folders directly under `path`."""
+        fs, jvm = self._fs()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if not fs.exists(p):
+            return []
+        prefix = f"{column}="
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                out.append(jvm.org.apache.hadoop.fs.Path(name).getName()[len(prefix):])
+        return sorted(_unescape(v) for v in out)
+
     def table(self, name: str, commit: Commit | None = None) -> DataFrame | None:
         commit = commit or self.commit_state()
+        if name in commit.parts:
+            return read_parts(self.spark, commit.parts[name].values(), PART_SCHEMAS[name])
         loc = commit.locations.get(name)
         return None if loc is None else self.spark.read.parquet(loc)
 
@@ -170,6 +200,7 @@ class Run:
         self.number = base.run + 1
         self.watermarks = dict(base.watermarks)
         self.locations = dict(base.locations)
+        self.parts = {t: dict(p) for t, p in base.parts.items()}
         self.skipped: list[tuple[str, _dt.datetime]] = []
 
     @property
@@ -177,6 +208,8 @@ class Run:
         return self.wh.spark
 
     def _table(self, name: str) -> DataFrame | None:
+        if name in self.parts:
+            return read_parts(self.spark, self.parts[name].values(), PART_SCHEMAS[name])
         loc = self.locations.get(name)
         return None if loc is None else self.spark.read.parquet(loc)
 
@@ -200,27 +233,69 @@ class Run:
 
     # -- transactions: SCD1 ----------------------------------------------------------------------
     def load_transactions(self, raw: DataFrame, listing: DataFrame | None = None) -> DataFrame | None:
-        """Validate, stage and upsert the transaction batches dated after the watermark."""
+        """Validate, stage and upsert the transaction batches dated after the watermark.
+
+        The raw feed is read twice: once to stage the new batches' valid rows, once to quarantine the
+        rejects. Batch dates come from the staging partitions, and skipped batches from file names.
+        """
         raw = feeds.admitted_rows(raw, listing)
-        valid, rejected = feeds.split_transaction_feed(raw)
-        valid, dates = self._admit("transactions", valid, "file_date")
         wm = self.watermarks.get("transactions", C.LOAD_EVERYTHING)
+        self._log_skipped("transactions", raw)
+        valid, rejected = feeds.split_transaction_feed(raw)
+        staged = stage_batches(self.wh, valid.where(F.col("file_date") > C.ts(wm)))
+        self.wh._written("staging:transactions", staging_path(self.wh))
         rejected = rejected.where(
             (F.col("reason") == "bad_file_name") | (C.parse_file_date("file_name", "transactions") > C.ts(wm)))
         qpath = f"{self.wh.root}/quarantine/transactions"
         (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(qpath))
         self.wh._written("quarantine:transactions", qpath)
-        if not dates:
+        new_days = staged.where(F.col("batch_day") > wm.strftime("%Y-%m-%d"))
+        # One row per staged batch date: bounded by days, not rows.
+        days = sorted(r[0] for r in new_days.select("batch_day").distinct().collect())
+        if not days:
             return self._table("transactions")
-        staged = stage_batches(self.wh, valid)
-        self.wh._written("staging:transactions", staging_path(self.wh))
-        batch = staged.where(F.col("batch_day").isin(*[d.strftime("%Y-%m-%d") for d in dates])).select(*feeds.TXN_COLUMNS)
-        new = scd.scd1_upsert(self._table("transactions"), batch, "trans_id", TXN_ATTRS)
-        out = self._write_table("transactions", new.select("trans_id", *TXN_ATTRS, "create_dt", "update_dt"))
-        self.watermarks["transactions"] = max(dates)
+        batch = staged.where(F.col("batch_day").isin(*days)).select(*feeds.TXN_COLUMNS)
+        out = self._upsert_transactions(batch)
+        self.watermarks["transactions"] = max(_dt.datetime.strptime(d, "%Y-%m-%d") for d in days)
         return out
 
+    def _log_skipped(self, feed: str, raw: DataFrame) -> None:
+        """Log the batches that are not after the watermark, found from file names alone."""
+        wm = self.watermarks.get(feed, C.LOAD_EVERYTHING)
+        dates = (raw.select(C.parse_file_date("file_name", feed).alias("d")).distinct()
+                 .where(F.col("d").isNotNull() & (F.col("d") <= C.ts(wm))).collect())
+        for r in sorted(dates):
+            self.skipped.append((feed, r[0]))
+            log.info("skipping %s batch %s: not after watermark %s", feed, r[0], wm)
+
+    def _upsert_transactions(self, batch: DataFrame) -> DataFrame:
+        """Type-1 upsert that rewrites only what changes.
+
+        The table is kept as one folder per first-load day (`create_day`). Keys of the batch that are
+        already in the table name the days to rewrite; new keys start new days. Every other day keeps
+        its folder, so a daily run writes the new day plus the few days its corrections touch.
+        """
+        parts = dict(self.parts.get("transactions", {}))
+        keys = scd.resolve_batch(batch, "trans_id", TXN_ATTRS, "file_date")
+        target = None
+        if parts:
+            current = read_parts(self.spark, parts.values(), TXN_TABLE_SCHEMA)
+            hit = current.select("trans_id", "create_dt").join(keys.select("trans_id"), "trans_id", "left_semi")
+            # One row per touched day: bounded by days, not rows.
+            touched = [r[0] for r in hit.select(F.date_format("create_dt", "yyyy-MM-dd")).distinct().collect()]
+            if touched:
+                target = read_parts(self.spark, [parts[d] for d in touched], TXN_TABLE_SCHEMA)
+        new = scd.scd1_upsert(target, batch, "trans_id", TXN_ATTRS).select(*TXN_TABLE_SCHEMA.fieldNames())
+        path = f"{self.wh.root}/tables/transactions/run={self.number}"
+        (new.withColumn("create_day", F.date_format("create_dt", "yyyy-MM-dd"))
+         .write.mode("overwrite").partitionBy("create_day").parquet(path))
+        self.wh._written("table:transactions", path)
+        for day in self.wh.list_partitions(path, "create_day"):
+            parts[day] = f"{path}/create_day={day}"
+        self.parts["transactions"] = parts
+        return read_parts(self.spark, parts.values(), TXN_TABLE_SCHEMA)
+
     # -- blacklist: insert or touch ----------------------------------------------------------------
     def load_blacklist(self, raw: DataFrame, listing: DataFrame | None = None) -> DataFrame | None:
         raw = feeds.admitted_rows(raw, listing)
@@ -270,11 +345,26 @@ class Run:
         """Write the commit record last: from here on readers see this run's tables and watermarks."""
         rows = [("watermark", f, self.watermarks.get(f, C.LOAD_EVERYTHING), None) for f in FEEDS]
         rows += [("table", t, None, loc) for t, loc in sorted(self.locations.items())]
+        rows += [("part", f"{t}/{v}", None, loc) for t, p in sorted(self.parts.items()) for v, loc in sorted(p.items())]
         df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         path = f"{self.wh.root}/commits/run={self.number}"
         df.coalesce(1).write.mode("overwrite").parquet(path)
         self.wh._written("commit", path)
-        return Commit(self.number, dict(self.watermarks), dict(self.locations))
+        return Commit(self.number, dict(self.watermarks), dict(self.locations),
+                      {t: dict(p) for t, p in self.parts.items()})
+
+
+def read_parts(spark: SparkSession, folders, schema: T.StructType) -> DataFrame:
+    """The union of a partitioned table's current folders (each folder is one partition value)."""
+    folders = list(folders)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _unescape(value: str) -> str:
+    from urllib.parse import unquote
+    return unquote(value)
 
 
 def staging_path(wh: Warehouse) -> str:

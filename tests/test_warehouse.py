@@ -81,3 +81,32 @@ def test_empty_batch_keeps_watermark(spark, small):
     run.load_source("cards", jobs.raw(spark, small, "src_cards").limit(0))
     run.commit()
     assert wh.commit_state().watermark("cards") == wm
+
+
+def _feed(spark, lines):
+    from helpers import strings
+    cols = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal",
+            "file_name"]
+    return spark.createDataFrame(lines, strings(*cols))
+
+
+def test_correction_rewrites_only_the_touched_day(spark):
+    # Made-up feed lines for three delivery days; the third corrects a transaction first seen on day one.
+    day1 = [("1", "2025-03-01 10:00:00", "10,00", "c1", "PAYMENT", "SUCCESS", "T1", "transactions_01032025.txt")]
+    day2 = [("2", "2025-03-02 10:00:00", "20,00", "c1", "PAYMENT", "SUCCESS", "T1", "transactions_02032025.txt")]
+    day3 = [("1", "2025-03-01 10:00:00", "11,00", "c1", "PAYMENT", "REJECT", None, "transactions_03032025.txt"),
+            ("3", "2025-03-03 10:00:00", "30,00", "c2", "PAYMENT", "SUCCESS", "T2", "transactions_03032025.txt")]
+    wh = W.Warehouse(spark, fresh_folder(spark, "test-parts"))
+    for lines in (day1 + day2, day3):
+        run = wh.begin()
+        run.load_transactions(_feed(spark, lines))
+        run.commit()
+    commit = wh.commit_state()
+    parts = commit.parts["transactions"]
+    assert sorted(parts) == ["2025-03-01", "2025-03-02", "2025-03-03"]
+    assert "run=1" in parts["2025-03-02"] and "run=2" in parts["2025-03-01"] and "run=2" in parts["2025-03-03"]
+    got = rows(wh.table("transactions", commit), "trans_id", "amt", "oper_result", "terminal", "create_dt", "update_dt")
+    from decimal import Decimal
+    assert got == [("1", Decimal("11.00"), "REJECT", None, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 3)),
+                   ("2", Decimal("20.00"), "SUCCESS", "T1", dt.datetime(2025, 3, 2), None),
+                   ("3", Decimal("30.00"), "SUCCESS", "T2", dt.datetime(2025, 3, 3), None)]
