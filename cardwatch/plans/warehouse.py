@@ -281,7 +281,11 @@ class Run:
         target = None
         if parts:
             current = read_parts(self.spark, parts.values(), TXN_TABLE_SCHEMA)
-            hit = current.select("trans_id", "create_dt").join(keys.select("trans_id"), "trans_id", "left_semi")
+            # Any stored row matching a batch key has an id at least the batch's smallest id. Ids grow
+            # with time, so this implied filter lets Parquet statistics skip all older row groups.
+            lowest = keys.agg(F.min("trans_id")).first()[0]
+            hit = (current.select("trans_id", "create_dt").where(F.col("trans_id") >= F.lit(lowest))
+                   .join(keys.select("trans_id"), "trans_id", "left_semi"))
             # One row per touched day: bounded by days, not rows.
             touched = [r[0] for r in hit.select(F.date_format("create_dt", "yyyy-MM-dd")).distinct().collect()]
             if touched:
