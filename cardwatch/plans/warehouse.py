@@ -22,6 +22,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -235,21 +236,25 @@ class Run:
     def load_transactions(self, raw: DataFrame, listing: DataFrame | None = None) -> DataFrame | None:
         """Validate, stage and upsert the transaction batches dated after the watermark.
 
-        The raw feed is read twice: once to stage the new batches' valid rows, once to quarantine the
-        rejects. Batch dates come from the staging partitions, and skipped batches from file names.
+        Lines are parsed once: the checked lines of new batches (and lines with no valid file name)
+        are persisted for the run, and both the staged batch and the quarantine are taken from them.
+        Batch dates come from the staging partitions, and skipped batches from file names.
         """
         raw = feeds.admitted_rows(raw, listing)
         wm = self.watermarks.get("transactions", C.LOAD_EVERYTHING)
         self._log_skipped("transactions", raw)
-        valid, rejected = feeds.split_transaction_feed(raw)
-        staged = stage_batches(self.wh, valid.where(F.col("file_date") > C.ts(wm)))
-        self.wh._written("staging:transactions", staging_path(self.wh))
-        rejected = rejected.where(
-            (F.col("reason") == "bad_file_name") | (C.parse_file_date("file_name", "transactions") > C.ts(wm)))
-        qpath = f"{self.wh.root}/quarantine/transactions"
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(qpath))
-        self.wh._written("quarantine:transactions", qpath)
+        checked = feeds.check_transaction_feed(raw).where(
+            F.col("file_date").isNull() | (F.col("file_date") > C.ts(wm)))
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged = stage_batches(self.wh, feeds.valid_lines(checked))
+            self.wh._written("staging:transactions", staging_path(self.wh))
+            qpath = f"{self.wh.root}/quarantine/transactions"
+            (feeds.rejected_lines(checked).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_name").parquet(qpath))
+            self.wh._written("quarantine:transactions", qpath)
+        finally:
+            checked.unpersist()
         new_days = staged.where(F.col("batch_day") > wm.strftime("%Y-%m-%d"))
         # One row per staged batch date: bounded by days, not rows.
         days = sorted(r[0] for r in new_days.select("batch_day").distinct().collect())

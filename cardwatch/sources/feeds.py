@@ -25,6 +25,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def check_transaction_feed(raw: DataFrame) -> DataFrame:
+    """Raw transaction lines with their parsed `file_date`, `trans_date` and `amt`, and `reason`, the
+    first validation failure (NULL for a valid line)."""
+    return _with_txn_checks(raw)
+
+
+def valid_lines(checked: DataFrame) -> DataFrame:
+    """The typed rows of checked lines that passed validation."""
+    return checked.where(F.col("reason").isNull()).select(
+        F.col("transaction_id").alias("trans_id"), "trans_date", "amt", "card_num",
+        "oper_type", "oper_result", "terminal", "file_date")
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The raw columns of checked lines that failed validation, with the reason."""
+    return checked.where(F.col("reason").isNotNull()).select(*TXN_RAW_COLUMNS, "reason")
+
+
 def _with_txn_checks(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumn("file_date", C.parse_file_date("file_name", "transactions"))
