@@ -110,7 +110,8 @@ def _stream_alerts(spark, landing, wh, name, flag_fn, columns, max_files_per_tri
         scope = current.join(touched, "card_num", "left_semi")
         fresh = flag_fn(scope).where(F.col("_alert")).select(*columns)
         old = run._table(name)
-        alerts = fresh if old is None else old.join(touched, "card_num", "left_anti").unionByName(fresh)
+        kept = None if old is None else old.join(touched, "card_num", "left_anti").select(*columns)
+        alerts = fresh if kept is None else kept.unionByName(fresh)
         run._write_table(name, alerts)
         run.commit()
 
@@ -118,8 +119,8 @@ def _stream_alerts(spark, landing, wh, name, flag_fn, columns, max_files_per_tri
                         _checkpoint(wh, name))
     out = wh.table(name)
     if out is None:
-        out = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    return out
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return out.select(*columns)
 
 
 def stream_city_hop_alerts(spark: SparkSession, landing: str, wh: W.Warehouse, terminals: DataFrame,
