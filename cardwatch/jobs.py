@@ -413,13 +413,17 @@ def city_hop_transitions(spark, data_dir, seconds: int = 3600):
 MONTH = [_dt.datetime(2025, 3, 1) + _dt.timedelta(days=i) for i in range(31)]
 
 
-def _as_known_on(spark, data_dir, day: _dt.datetime) -> dict[str, DataFrame]:
+def _as_known_on(spark, data_dir, day: _dt.datetime, delivered=None) -> dict[str, DataFrame]:
     """The inputs as they stood on the evening of `day`: feed files dated `day`, and source rows
-    changed before the next midnight."""
+    changed before the next midnight. With `delivered`, a set of (feed, date) pairs, a feed with no
+    file that day is given as None."""
     nxt = C.ts(day + _dt.timedelta(days=1))
     out = {}
     for name, feed in (("txn_feed", "transactions"), ("terminal_feed", "terminals"),
                        ("blacklist_feed", "passport_blacklist")):
+        if delivered is not None and (feed, day) not in delivered:
+            out[name] = None
+            continue
         out[name] = raw(spark, data_dir, name).where(C.parse_file_date("file_name", feed) == C.ts(day))
     for name in ("src_cards", "src_accounts", "src_clients"):
         out[name] = raw(spark, data_dir, name).where(C.change_time() < nxt)
@@ -431,8 +435,11 @@ def daily_report_backfill(spark, data_dir, days=None, warehouse_root: str | None
     known by then, commits, and writes the next morning's report partition. Returns every day's report."""
     wh = W.Warehouse(spark, warehouse_root or fresh_folder(spark, "backfill"))
     listing = raw(spark, data_dir, "landing_files")
+    # The drop-folder listing holds one row per delivered file, so it is safe to read on the driver.
+    delivered = {(r["feed"], r["file_date"]) for r in
+                 feeds.classify_landing_files(listing).where("admitted").select("feed", "file_date").collect()}
     for day in days or MONTH:
-        W.run_daily(wh, _as_known_on(spark, data_dir, day), day + _dt.timedelta(days=1), listing=listing)
+        W.run_daily(wh, _as_known_on(spark, data_dir, day, delivered), day + _dt.timedelta(days=1), listing=listing)
     return wh.read_report()
 
 

@@ -406,9 +406,13 @@ def run_daily(wh: Warehouse, inputs: dict[str, DataFrame], as_of: _dt.datetime,
     """The daily run: transactions, blacklist, terminals, then cards, accounts and clients; commit the
     watermarks after the tables; then write the report partition for `as_of` from the committed state."""
     run = wh.begin()
-    run.load_transactions(inputs["txn_feed"], listing)
-    run.load_blacklist(inputs["blacklist_feed"], listing)
-    run.load_terminals(inputs["terminal_feed"], listing, mode=terminal_mode)
+    # A feed given as None has no file in this run and is left as it is.
+    if inputs.get("txn_feed") is not None:
+        run.load_transactions(inputs["txn_feed"], listing)
+    if inputs.get("blacklist_feed") is not None:
+        run.load_blacklist(inputs["blacklist_feed"], listing)
+    if inputs.get("terminal_feed") is not None:
+        run.load_terminals(inputs["terminal_feed"], listing, mode=terminal_mode)
     run.load_source("cards", inputs["src_cards"])
     run.load_source("accounts", inputs["src_accounts"])
     run.load_source("clients", inputs["src_clients"])
