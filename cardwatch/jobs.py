@@ -462,7 +462,7 @@ def incremental_client_history(spark, data_dir, days=None):
 # ---------------------------------------------------------------------------------------------
 
 def legacy_compatible_report(spark, data_dir):
-    """The report as the system being replaced computed it, defects included, to reconcile against
+    """The report as the legacy warehouse computed it, defects included, to reconcile against
     during migration. It differs from `fraud_report` in how the dimensions were kept:
 
     - terminals get a new version only when type, city and address all differ, and closing a

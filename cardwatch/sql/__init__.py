@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, for testing them.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return, for testing them.
 
 Each `<job>.sql` is a final SELECT over the shared definitions in `warehouse_tables.sql`; the raw
 tables are expected as views under their own names (txn_feed, terminal_feed, blacklist_feed,

@@ -1,5 +1,5 @@
 -- Warehouse tables derived from the raw feeds by a full load from empty, in plain SQL.
--- Shared definitions for the per-query reference statements in this folder.
+-- Shared definitions for the per-query statements in this folder.
 txn_checked AS (
     SELECT *,
         CASE WHEN regexp_full_match(file_name, 'transactions_[0-9]{8}\.txt')
