@@ -1,10 +1,10 @@
 """Removal of passages that repeat earlier text, line by line.
 
-A line here ends at a line break or after a clause, so that passages inside long paragraphs are found too.
-Winnowing picks the smallest hash of every window of lines as a fingerprint: two copies of a run at least one
-window long always pick the same one. Each fingerprint is joined with its first position in the corpus, the
-match is extended both ways while lines agree, and runs of enough words are deleted from the later
-place. The first copy of every line stays.
+A line here ends at a line break, full stop or comma, so that passages inside long paragraphs are found too. Each
+line has a key of its length and hash. Winnowing picks the key of the longest line in every window, smallest hash first,
+as a fingerprint, so two copies of a run at least one window long always pick the same one. Each fingerprint is joined with
+its first position in the corpus, the match is extended both ways while lines agree, and long enough runs are deleted
+from the later place. The first copy of every line stays.
 """
 
 from __future__ import annotations
@@ -12,60 +12,82 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Cuts a text behind each line break and each clause; the parts join to the same text.
-LINE_END = r"(?<=\n)|(?<=[.,;:!?])(?=\x20)"
+from cardwatch.llm.tables import saved
 
+#: Cuts a text behind each line end; the parts join to the same text.
+BEHIND_LINE = r"(?<=[.,\n])"
+#: A line's length counts in units of so many characters, up to LONGEST units.
+UNIT, LONGEST = 8, 63
+#: Lines of so many units are always fingerprints, as a run may hold no other.
+LONG_LINE = 9
 
-def _window_minima(window: int, min_words: int) -> Column:
-    """Places of fingerprints among the hashes: each window's smallest, and lines that are long enough on their own."""
-    return F.expr(f"""
-        array_union(
-            transform(sequence(0, greatest(size(hashes) - {window}, 0)), s ->
-                int(s + array_position(slice(hashes, s + 1, {window}), array_min(slice(hashes, s + 1, {window}))) - 1)),
-            filter(sequence(0, size(hashes) - 1), i -> ends[i + 1] - ends[i] >= {min_words}))""")
 
+def _line_keys(text: str) -> Column:
+    """For each line a number with its length in the upper bits, the longest first, and its hash below."""
+    lines = F.split(F.replace(F.replace(F.col(text), F.lit("."), F.lit("\n")), F.lit(","), F.lit("\n")), "\n", -1)
+    return F.transform(lines, lambda x: F.shiftleft(
+        (F.lit(LONGEST) - F.least(F.lit(LONGEST), F.floor(F.octet_length(x) / UNIT))).cast("long"), 57).bitwiseOR(
+        F.shiftrightunsigned(F.xxhash64(x), 7)))
 
-def repeated_runs(docs: DataFrame, window: int, min_words: int) -> DataFrame:
+
+def _units(key: str) -> str:
+    return f"({LONGEST} - shiftright({key}, 57))"
+
+
+def _is_fingerprint(window: int) -> str:
+    """Whether key k at place i of `keys` is the smallest of any window that holds it, or a long line's."""
+    near = {o: f"k <= coalesce(get(keys, i + {o}), k)" if o > 0 else f"k <= IF(i + {o} < 0, k, get(keys, i + {o}))"
+            for o in range(1 - window, window) if o}
+    windows = (" AND ".join(near[o] for o in range(first, first + window) if o) for first in range(1 - window, 1))
+    return f"k < shiftleft({LONGEST}L, 57) AND ({_units('k')} >= {LONG_LINE} OR {' OR '.join(f'({w})' for w in windows)})"
+
+
+def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     """(row, runs) for rows with later copies: runs are (first line, line after the last), from 0."""
-    lines = (docs.select("row", "order", F.split("text", LINE_END, -1).alias("lines"))
-             .select("row", "order", F.expr("transform(lines, l -> xxhash64(trim(BOTH ' \n\r\t' FROM l)))").alias("hashes"),
-                     F.expr("transform(lines, l -> IF(trim(BOTH ' \n\r\t' FROM l) = '', 0, "
-                            "size(split(trim(BOTH ' \n\r\t' FROM l), ' '))))").alias("words"))
-             .select("row", "order", "hashes", F.expr(
-                 "aggregate(words, array(0), (a, x) -> concat(a, array(element_at(a, -1) + x)))").alias("ends"))
-             .dropDuplicates(["row"]).checkpoint())
-    prints = (lines.select("row", "order", F.explode(_window_minima(window, min_words)).alias("at"), "hashes", "ends")
-              .where("ends[at + 1] > ends[at]")
-              .select("row", F.col("hashes")[F.col("at")].alias("hash"), F.struct("order", "row", "at").alias("place")))
-    first = prints.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = (prints.join(first, "hash").where("place > first")
-             .select("row", F.col("first.row").alias("source"), (F.col("place.at") - F.col("first.at")).alias("shift")).distinct())
-    both = (pairs.join(lines.select("row", "hashes", "ends"), "row")
-            .join(lines.select(F.col("row").alias("source"), F.col("hashes").alias("earlier")), "source"))
+    units = max(LONG_LINE, min_chars // UNIT)
+    # A run without a long line has so many lines at least.
+    window = -(-units // LONG_LINE) + 1
+    lines = saved(docs.select("row", "order", _line_keys("text").alias("keys")), "lines")
+    # Sorted by key, a line's first place in its own text comes before its repeats there.
+    found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(window)}, struct(k, i), NULL)), x -> x IS NOT NULL))")
+    prints = (lines.select("row", "order", found.alias("found"))
+              .select("row", "order", F.explode(F.expr(
+                  "transform(found, (x, i) -> struct(x.k AS key, x.i AS at, i = 0 OR found[greatest(i - 1, 0)].k != x.k AS new))")).alias("f"))
+              .select("f.key", "f.at", "f.new", "row", "order"))
+    new = F.when(F.col("new"), F.col("order"))
+    first = (prints.groupBy("key").agg(F.min_by("row", new).alias("source"), F.min_by("at", new).alias("source_at"),
+                                       F.min(new).alias("source_order"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    pairs = (prints.join(first.hint("shuffle_hash"), "key")
+             .where("order > source_order OR row = source AND at > source_at OR order = source_order AND row > source")
+             .groupBy("row", "source").agg(F.collect_set(F.col("at") - F.col("source_at")).alias("shifts")))
+    both = (pairs.join(lines.select("row", "keys"), "row")
+            .join(lines.select(F.col("row").alias("source"), F.col("keys").alias("earlier")), "source")
+            .select("row", "keys", "earlier", F.explode("shifts").alias("shift")))
     # Lines of the later text where the two disagree split their overlap into runs.
-    breaks = F.expr("""filter(sequence(greatest(shift, 0) - 1, least(size(hashes), size(earlier) + shift)), i ->
-        i < greatest(shift, 0) OR i >= least(size(hashes), size(earlier) + shift) OR hashes[i] != earlier[i - shift])""")
-    runs = both.select("row", "ends", breaks.alias("breaks")).select("row", F.explode(F.expr(f"""
+    breaks = F.expr("""filter(sequence(greatest(shift, 0) - 1, least(size(keys), size(earlier) + shift)), i ->
+        i < greatest(shift, 0) OR i >= least(size(keys), size(earlier) + shift) OR keys[i] != earlier[i - shift])""")
+    size = f"aggregate(slice(keys, r.from + 1, r.to - r.from), 0L, (a, k) -> a + {_units('k')})"
+    runs = both.select("row", "keys", breaks.alias("breaks")).select("row", F.explode(F.expr(f"""
         filter(transform(sequence(1, size(breaks) - 1), k -> struct(breaks[k - 1] + 1 AS from, breaks[k] AS to)),
-               r -> r.to > r.from AND ends[r.to] - ends[r.from] >= {min_words})""")).alias("run"))
+               r -> r.to > r.from AND {size} >= {units})""")).alias("run"))
     return runs.groupBy("row").agg(F.collect_set("run").alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 2, min_words: int = 30, key: str = "doc_id",
-                        text: str = "text") -> DataFrame:
-    """The rows and columns of docs, with every run of at least `min_words` words that stands earlier in the corpus
-    deleted from `text`.
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 150, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows and columns of docs, with every run of lines that stands earlier in the corpus and is at least about
+    `min_chars` long deleted from `text`.
 
     Earlier means in a row with a smaller key, or further up in the same text; null keys come first. Rows equal in
     key and text count as one and stay equal. Null texts stay null, and a text that is wholly repeated becomes empty.
     """
     names = docs.columns
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"))
-    rows = rows.select("doc", F.col("doc")[key].alias("order"), F.col("doc")[text].alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("order", "text"))
-    runs = repeated_runs(rows.where("text != ''").select("row", "order", "text"), window, min_words)
-    kept = F.array_join(F.filter(F.split("text", LINE_END, -1), lambda line, i: ~F.exists(
+    rows = rows.withColumn("row", F.xxhash64(F.col("doc")[key], F.col("doc")[text]))
+    texts = docs.select(F.xxhash64(key, text).alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("order"),
+                        F.col(text).alias("text"))
+    runs = repeated_runs(texts.where("text != ''"), min_chars)
+    whole = F.col("doc")[text]
+    kept = F.array_join(F.filter(F.split(whole, BEHIND_LINE, -1), lambda line, i: ~F.exists(
         "runs", lambda r: (i >= r["from"]) & (i < r["to"]))), "")
-    new = F.when(F.col("runs").isNull(), F.col("text")).otherwise(kept)
-    return (rows.join(runs, "row", "left").withColumn("kept_text", new)
-            .select(*(F.col("kept_text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in names)))
+    new = F.when(F.col("runs").isNull(), whole).otherwise(kept)
+    return rows.join(runs.hint("shuffle_hash"), "row", "left").select(*(new.alias(c) if c == text else F.col("doc")[c].alias(c) for c in names))

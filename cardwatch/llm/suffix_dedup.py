@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.perfect_hash import mix
-from cardwatch.plans.workspace import fresh_folder
+from cardwatch.llm.tables import saved
 
 TOKEN = 40
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -209,13 +209,6 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         "lead": pa.array(lead[keep], mask=~edge[keep]), "rest": pa.array(rest[keep], mask=~edge[keep])})
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    """Written in the shared folder and read back, so that later steps neither repeat the work nor depend on executors."""
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """(row, start, number): suffixes whose first `length` bytes also begin another suffix of the corpus."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,16 +245,16 @@ def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
                                               *(pa.nulls(len(near), k) for k in kinds[5:])], names=names)
 
     long_ = texts.where(F.octet_length("text") >= length)
-    coarse = _saved(long_.mapInArrow(scan, "token long, cover long, row long, start long, number long"), "stretches")
-    found = _saved(coarse.repartitionByRange("token", "cover", "row", "start")
+    coarse = saved(long_.mapInArrow(scan, "token long, cover long, row long, start long, number long"), "stretches")
+    found = saved(coarse.repartitionByRange("token", "cover", "row", "start")
                    .mapInArrow(_compare_stretches, "row long, start long, number long, how int, token long"), "stretches")
     open_ = (found.where(F.col("how") != WHOLE).groupBy("row")
              .agg(F.collect_list(F.struct("start", "number", "token")).alias("wanted")))
-    fine = _saved(long_.join(open_, "row").select("row", "text", "wanted").mapInArrow(
+    fine = saved(long_.join(open_.hint("shuffle_hash"), "row").select("row", "text", "wanted").mapInArrow(
         suffixes, "row long, start long, number long, data binary, token long, lead long, rest long"), "suffixes")
     near = (fine.where("token IS NOT NULL").repartition("token").select("row", "start", "number", "data")
             .mapInArrow(_compare_near(length), "row long, start long, number long"))
-    pairs = _saved(fine.where("token IS NULL").select("lead", "rest", "row", "start").repartitionByRange(
+    pairs = saved(fine.where("token IS NULL").select("lead", "rest", "row", "start").repartitionByRange(
         "lead", "rest", "row", "start").mapInArrow(
         _compare_suffixes, "row long, start long, repeated boolean, lead long, rest long"), "suffixes")
     # At most two rows of each bucket stand for what lies at its edges.
@@ -304,5 +297,5 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, key: str = "doc_id
                                               "n_spans": n[:, 2], "kept": pa.array(kept, pa.binary())})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.join(cover, "row", "left").select("doc_id", "text", "cover").mapInArrow(
+    return rows.join(cover.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "cover").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
