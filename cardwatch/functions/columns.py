@@ -30,7 +30,7 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def ts(value: _dt.datetime | _dt.date | str) -> Column:
     """A timestamp_ntz literal, built from text so no session time zone is involved."""
     if isinstance(value, _dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, _dt.date):
         value = value.strftime("%Y-%m-%d 00:00:00")
     return F.lit(value).cast("timestamp_ntz")
@@ -45,9 +45,8 @@ def parse_file_date(name: Column | str, feed: str) -> Column:
     pattern with a real calendar date."""
     name = F.col(name) if isinstance(name, str) else name
     pattern = FEED_FILE_PATTERNS[feed]
-    digits = F.regexp_extract(name, pattern, 1)
-    day = F.call_function("try_to_date", digits, F.lit("ddMMyyyy"))
-    return F.when(name.rlike(pattern), day.cast("timestamp_ntz"))
+    digits = F.regexp_extract(name, pattern, 1)  # empty, and so no date, for other names
+    return F.call_function("try_to_date", digits, F.lit("ddMMyyyy")).cast("timestamp_ntz")
 
 
 def classify_file_name(name: Column | str) -> tuple[Column, Column]:
@@ -70,19 +69,18 @@ def parse_time(text: Column | str) -> Column:
 def amount_text(text: Column | str) -> Column:
     """Normalised money text: spaces between digits removed, first space-separated token, comma as point."""
     text = F.col(text) if isinstance(text, str) else text
-    joined = F.regexp_replace(text, r"(?<=[0-9]) (?=[0-9])", "")
+    joined = F.regexp_replace(text, r"(?<=[0-9]) +(?=[0-9])", "")
     token = F.split(joined, " ").getItem(0)
     return F.translate(token, ",", ".")
 
 
-_MONEY_TEXT = r"^[+-]?[0-9]{1,16}(\.[0-9]{1,2})?$"
+_MONEY_TEXT = r"^[+-]?0*[0-9]{1,16}(\.[0-9]{1,2})?$"
 
 
 def parse_amount(text: Column | str) -> Column:
     """Money text such as `1 046,40` or `12,5 RUB` to decimal(18,2); NULL if it is not a number with at
     most two decimals that fits decimal(18,2)."""
-    norm = amount_text(text)
-    return F.when(norm.rlike(_MONEY_TEXT), norm.try_cast("decimal(18,2)"))
+    return F.regexp_extract(amount_text(text), _MONEY_TEXT, 0).try_cast("decimal(18,2)")
 
 
 def full_name(last: str = "last_name", first: str = "first_name", patronymic: str = "patronymic") -> Column:

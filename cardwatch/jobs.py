@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import columns as C
 from cardwatch.operators import audit, fraud, scd, temporal
 from cardwatch.plans import warehouse as W
-from cardwatch.plans.workspace import fresh_folder
+from cardwatch.plans.workspace import fresh_folder, shared_root
 from cardwatch.sources import feeds
 
 AS_OF = _dt.datetime(2025, 4, 1)
@@ -42,6 +43,7 @@ def inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 # a lost executor costs a re-read rather than a replay of the whole derivation.
 
 def _materialise(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)  # in local mode this fills in a missing checkpoint folder
     return df.checkpoint(eager=True)
 
 
@@ -210,9 +212,9 @@ def run_daily_load(spark, data_dir, warehouse_root: str | None = None):
 
 
 def feed_watermarks(spark, data_dir):
+    """Each feed's watermark after a full load."""
     wh = W.Warehouse(spark, fresh_folder(spark, "warehouse"))
-    W.run_daily(wh, inputs(spark, data_dir), AS_OF, listing=raw(spark, data_dir, "landing_files"))
-    return wh.watermarks()
+    return wh.watermarks(W.run_loads(wh, inputs(spark, data_dir)))
 
 
 def replay_loaded_files(spark, data_dir):
@@ -341,16 +343,13 @@ def fraud_report(spark, data_dir):
     """The combined report, written as the partition of its report day and read back."""
     report = _report(spark, data_dir, fraud.ALL_RULES)
     wh = W.Warehouse(spark, fresh_folder(spark, "report"))
-    day = AS_OF.strftime("%Y-%m-%d")
-    (report.withColumn("report_day", F.lit(day)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_day").parquet(wh.report_path()))
-    return wh.read_report(AS_OF)
+    return wh.store_report(report, AS_OF)
 
 
 def export_fraud_report_files(spark, data_dir):
     from cardwatch.sources import text_files
     folder = fresh_folder(spark, "export")
-    text_files.export_report(_report(spark, data_dir, fraud.ALL_RULES), folder)
+    text_files.export_report(_report(spark, data_dir, fraud.ALL_RULES), folder, AS_OF)
     return text_files.read_exported_report(spark, folder)
 
 
@@ -432,14 +431,21 @@ def _as_known_on(spark, data_dir, day: _dt.datetime, delivered=None) -> dict[str
 
 def daily_report_backfill(spark, data_dir, days=None, warehouse_root: str | None = None):
     """Replay the month one day at a time: each day loads that day's files and the source changes
-    known by then, commits, and writes the next morning's report partition. Returns every day's report."""
+    known by then, commits, and writes the next morning's report partition. Returns every day's report.
+
+    Tables of a commit never change, so a day's report is made while the next days are being loaded."""
     wh = W.Warehouse(spark, warehouse_root or fresh_folder(spark, "backfill"))
     listing = raw(spark, data_dir, "landing_files")
     # The drop-folder listing holds one row per delivered file, so it is safe to read on the driver.
     delivered = {(r["feed"], r["file_date"]) for r in
                  feeds.classify_landing_files(listing).where("admitted").select("feed", "file_date").collect()}
-    for day in days or MONTH:
-        W.run_daily(wh, _as_known_on(spark, data_dir, day, delivered), day + _dt.timedelta(days=1), listing=listing)
+    with ThreadPoolExecutor(3) as pool:
+        reports = []
+        for day in days or MONTH:
+            commit = W.run_loads(wh, _as_known_on(spark, data_dir, day, delivered), threads=6)
+            reports.append(pool.submit(wh.write_report, day + _dt.timedelta(days=1), commit))
+        for report in reports:
+            report.result()
     return wh.read_report()
 
 
@@ -451,10 +457,7 @@ def incremental_client_history(spark, data_dir, days=None):
         run = wh.begin()
         run.load_source("clients", src.where(C.change_time() < C.ts(day + _dt.timedelta(days=1))))
         run.commit()
-    out = wh.table("clients_hist")
-    if out is None:
-        out = spark.createDataFrame([], source_history(spark, data_dir, "clients").schema)
-    return out
+    return wh.table("clients_hist")
 
 
 # ---------------------------------------------------------------------------------------------

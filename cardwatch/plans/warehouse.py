@@ -2,8 +2,8 @@
 
 Layout under one root folder (a shared, cluster-visible path):
 
-    tables/<table>/run=<n>/          new state of a table written by run n
-    extracts/<source>/run=<n>/       the landed source extract that run n loaded
+    tables/<table>/run=<n>-<id>/     new state of a table written by an attempt at run n
+    extracts/<source>/run=<n>-<id>/  the landed source extract that it loaded
     staging/transactions/batch_day=  one partition per staged transaction batch date
     quarantine/transactions/file_name=  rejected feed lines, one partition per file
     commits/run=<n>/                 the commit record of run n: watermarks and table locations
@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -53,6 +55,18 @@ TXN_TABLE_SCHEMA = T.StructType([
     T.StructField("update_dt", T.TimestampNTZType()),
 ])
 PART_SCHEMAS = {"transactions": TXN_TABLE_SCHEMA}
+_TIMES = {"entry_dt", "create_dt", "update_dt", "valid_to", "date_of_birth", "passport_valid_to", "effective_from", "effective_to"}
+_COLUMNS = {"passport_blacklist": ["passport_num", "entry_dt", "create_dt", "update_dt"],
+            "terminals_hist": ["terminal_id", *TERMINAL_ATTRS, *scd.VERSION_COLUMNS]} | {
+    table: [key, *attrs, *scd.VERSION_COLUMNS] for key, attrs, table in SOURCES.values()}
+
+
+def table_schema(name: str) -> T.StructType:
+    """The columns of a warehouse table, which it also has before its first load."""
+    if name in PART_SCHEMAS:
+        return PART_SCHEMAS[name]
+    return T.StructType([T.StructField(c, T.TimestampNTZType() if c in _TIMES else T.StringType()) for c in _COLUMNS[name]])
+
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -109,16 +123,15 @@ class Warehouse:
     def commit_state(self) -> Commit:
         """The latest commit record; an empty warehouse has run 0 and every watermark at 1900."""
         path = f"{self.root}/commits"
-        if not self._exists(path):
-            return Commit()
-        schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("run", T.LongType())])
-        commits = self.spark.read.schema(schema).parquet(path)
-        latest = commits.agg(F.max("run")).first()[0]
-        if latest is None:
+        rows, latest = [], 0
+        for latest in sorted(map(int, self.list_partitions(path, "run")), reverse=True):
+            # The record holds a row per feed, table and day of transactions. A stopped write leaves none.
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/run={latest}").collect()
+            if rows:
+                break
+        if not rows:
             return Commit()
-        # The record holds one row per feed and table: a dozen rows, whatever the data volume.
-        rows = commits.where(F.col("run") == latest).collect()
-        c = Commit(run=int(latest))
+        c = Commit(run=latest)
         for r in rows:
             if r["kind"] == "watermark":
                 c.watermarks[r["name"]] = r["last_update"]
@@ -147,8 +160,9 @@ class Warehouse:
         commit = commit or self.commit_state()
         if name in commit.parts:
             return read_parts(self.spark, commit.parts[name].values(), PART_SCHEMAS[name])
-        loc = commit.locations.get(name)
-        return None if loc is None else self.spark.read.parquet(loc)
+        if name in commit.locations:
+            return self.spark.read.parquet(commit.locations[name])
+        return self.spark.createDataFrame([], table_schema(name)) if name in TABLES else None
 
     def watermarks(self, commit: Commit | None = None) -> DataFrame:
         commit = commit or self.commit_state()
@@ -163,18 +177,19 @@ class Warehouse:
         return f"{self.root}/report"
 
     def write_report(self, as_of: _dt.datetime, commit: Commit | None = None, **options) -> DataFrame:
-        """Compute the fraud report from the committed tables and replace report day `as_of`."""
+        """Compute the fraud report from the committed tables and replace report day `as_of`. Tables whose feed
+        has not arrived yet are empty."""
         commit = commit or self.commit_state()
         t = {name: self.table(name, commit) for name in TABLES}
-        if t["transactions"] is None or t["cards_hist"] is None or t["accounts_hist"] is None or t["clients_hist"] is None:
-            report = self.spark.createDataFrame([], report_schema())
-        else:
-            report = fraud.fraud_report(t["transactions"], t["terminals_hist"], t["cards_hist"], t["accounts_hist"],
-                                        t["clients_hist"], t["passport_blacklist"], as_of, **options)
-        day = as_of.strftime("%Y-%m-%d")
-        (report.withColumn("report_day", F.lit(day)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("report_day").parquet(self.report_path()))
-        self._written("report", f"{self.report_path()}/report_day={day}")
+        return self.store_report(fraud.fraud_report(
+            t["transactions"], t["terminals_hist"], t["cards_hist"], t["accounts_hist"], t["clients_hist"],
+            t["passport_blacklist"], as_of, **options), as_of)
+
+    def store_report(self, report: DataFrame, as_of: _dt.datetime) -> DataFrame:
+        """Replace the report of day `as_of`, also by an empty one, and read it back."""
+        path = f"{self.report_path()}/report_day={as_of:%Y-%m-%d}"
+        report.write.mode("overwrite").parquet(path)
+        self._written("report", path)
         return self.read_report(as_of)
 
     def read_report(self, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -199,6 +214,8 @@ class Run:
         self.wh = wh
         self.base = base
         self.number = base.run + 1
+        # A run that was stopped and starts again writes to other folders.
+        self.folder = f"run={self.number}-{uuid.uuid4().hex[:8]}"
         self.watermarks = dict(base.watermarks)
         self.locations = dict(base.locations)
         self.parts = {t: dict(p) for t, p in base.parts.items()}
@@ -214,8 +231,13 @@ class Run:
         loc = self.locations.get(name)
         return None if loc is None else self.spark.read.parquet(loc)
 
+    def _current(self, name: str) -> DataFrame:
+        """The table as it stands in this run, empty before its first load."""
+        table = self._table(name)
+        return self.spark.createDataFrame([], table_schema(name)) if table is None else table
+
     def _write_table(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.wh.root}/tables/{name}/run={self.number}"
+        path = f"{self.wh.root}/tables/{name}/{self.folder}"
         out = self.wh.write_parquet(df, path, f"table:{name}")
         self.locations[name] = path
         return out
@@ -238,7 +260,7 @@ class Run:
 
         Lines are parsed once: the checked lines of new batches (and lines with no valid file name)
         are persisted for the run, and both the staged batch and the quarantine are taken from them.
-        Batch dates come from the staging partitions, and skipped batches from file names.
+        Only the batch dates of these lines are loaded: staging may also hold dates of a run that was stopped.
         """
         raw = feeds.admitted_rows(raw, listing)
         wm = self.watermarks.get("transactions", C.LOAD_EVERYTHING)
@@ -247,7 +269,10 @@ class Run:
             F.col("file_date").isNull() | (F.col("file_date") > C.ts(wm)))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            staged = stage_batches(self.wh, feeds.valid_lines(checked))
+            valid = feeds.valid_lines(checked)
+            # One row per batch date: bounded by days, not rows.
+            days = sorted(r[0] for r in valid.select("file_date").distinct().collect())
+            staged = stage_batches(self.wh, valid)
             self.wh._written("staging:transactions", staging_path(self.wh))
             qpath = f"{self.wh.root}/quarantine/transactions"
             (feeds.rejected_lines(checked).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -255,14 +280,11 @@ class Run:
             self.wh._written("quarantine:transactions", qpath)
         finally:
             checked.unpersist()
-        new_days = staged.where(F.col("batch_day") > wm.strftime("%Y-%m-%d"))
-        # One row per staged batch date: bounded by days, not rows.
-        days = sorted(r[0] for r in new_days.select("batch_day").distinct().collect())
         if not days:
-            return self._table("transactions")
-        batch = staged.where(F.col("batch_day").isin(*days)).select(*feeds.TXN_COLUMNS)
+            return self._current("transactions")
+        batch = staged.where(F.col("batch_day").isin(*(f"{d:%Y-%m-%d}" for d in days))).select(*feeds.TXN_COLUMNS)
         out = self._upsert_transactions(batch)
-        self.watermarks["transactions"] = max(_dt.datetime.strptime(d, "%Y-%m-%d") for d in days)
+        self.watermarks["transactions"] = max(days)
         return out
 
     def _log_skipped(self, feed: str, raw: DataFrame) -> None:
@@ -296,8 +318,8 @@ class Run:
             if touched:
                 target = read_parts(self.spark, [parts[d] for d in touched], TXN_TABLE_SCHEMA)
         new = scd.scd1_upsert(target, batch, "trans_id", TXN_ATTRS).select(*TXN_TABLE_SCHEMA.fieldNames())
-        path = f"{self.wh.root}/tables/transactions/run={self.number}"
-        (new.withColumn("create_day", F.date_format("create_dt", "yyyy-MM-dd"))
+        path = f"{self.wh.root}/tables/transactions/{self.folder}"
+        (by_day(new, "create_day", "create_dt")
          .write.mode("overwrite").partitionBy("create_day").parquet(path))
         self.wh._written("table:transactions", path)
         for day in self.wh.list_partitions(path, "create_day"):
@@ -312,7 +334,7 @@ class Run:
             F.col("passport").alias("passport_num"), "entry_dt", "file_date")
         batch, dates = self._admit("passport_blacklist", parsed, "file_date")
         if not dates:
-            return self._table("passport_blacklist")
+            return self._current("passport_blacklist")
         new = scd.insert_or_touch(self._table("passport_blacklist"), batch, "passport_num", ["entry_dt"])
         out = self._write_table("passport_blacklist", new.select("passport_num", "entry_dt", "create_dt", "update_dt"))
         self.watermarks["passport_blacklist"] = max(dates)
@@ -324,7 +346,7 @@ class Run:
         snaps = feeds.parse_terminal_snapshots(raw)
         batch, dates = self._admit("terminals", snaps, "snapshot_date")
         if not dates:
-            return self._table("terminals_hist")
+            return self._current("terminals_hist")
         hist = self._table("terminals_hist")
         last = self.watermarks.get("terminals") if hist is not None else None
         new = scd.scd2_from_snapshots(hist, batch, "terminal_id", TERMINAL_ATTRS, last_applied=last, mode=mode)
@@ -339,11 +361,11 @@ class Run:
         key, attrs, table = SOURCES[name]
         wm = self.watermarks.get(name, C.LOAD_EVERYTHING)
         extract = scd.extract_changes(source, wm)
-        path = f"{self.wh.root}/extracts/{name}/run={self.number}"
+        path = f"{self.wh.root}/extracts/{name}/{self.folder}"
         landed = self.wh.write_parquet(extract, path, f"extract:{name}")
         top = landed.agg(F.max("change_dt")).first()[0]
         if top is None:
-            return self._table(table)
+            return self._current(table)
         new = scd.scd2_from_changes(self._table(table), landed, key, attrs)
         out = self._write_table(table, new.select(key, *attrs, *scd.VERSION_COLUMNS))
         self.watermarks[name] = max(top, wm)
@@ -376,6 +398,11 @@ def _unescape(value: str) -> str:
     return unquote(value)
 
 
+def by_day(rows: DataFrame, name: str, time: str) -> DataFrame:
+    """Rows with their day, gathered by it for writing: a few files per day, and a large day still goes to several tasks."""
+    return rows.withColumn(name, F.date_format(time, "yyyy-MM-dd")).hint("rebalance", F.col(name))
+
+
 def staging_path(wh: Warehouse) -> str:
     return f"{wh.root}/staging/transactions"
 
@@ -384,7 +411,7 @@ def stage_batches(wh: Warehouse, valid: DataFrame) -> DataFrame:
     """Replace the staging partitions (`batch_day=yyyy-MM-dd`) of the batch dates present in `valid`,
     and no others; returns the whole staging table with its `batch_day` partition column."""
     path = staging_path(wh)
-    (valid.withColumn("batch_day", F.date_format("file_date", "yyyy-MM-dd"))
+    (by_day(valid, "batch_day", "file_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_day").parquet(path))
     return read_staging(wh)
@@ -401,20 +428,30 @@ def read_staging(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(schema).parquet(staging_path(wh))
 
 
+def run_loads(wh: Warehouse, inputs: dict[str, DataFrame], listing: DataFrame | None = None,
+              terminal_mode: str = "any", threads: int = 1) -> Commit:
+    """Load the three feeds and three source tables, then commit tables and watermarks together.
+
+    Loads touch different tables, so several may run at once. A feed given as None has no file in this run.
+    """
+    run = wh.begin()
+    loads = [lambda n=name: run.load_source(n, inputs[f"src_{n}"]) for name in SOURCES]
+    for name, load, options in (("terminal_feed", run.load_terminals, {"mode": terminal_mode}),
+                                ("blacklist_feed", run.load_blacklist, {}), ("txn_feed", run.load_transactions, {})):
+        if inputs.get(name) is not None:
+            loads.insert(0, lambda n=name, f=load, o=options: f(inputs[n], listing, **o))
+    with ThreadPoolExecutor(threads) as pool:
+        started = []
+        for load in loads:
+            started.append(pool.submit(load))
+            if threads == 1:
+                started[-1].result()
+        for load in started:
+            load.result()
+    return run.commit()
+
+
 def run_daily(wh: Warehouse, inputs: dict[str, DataFrame], as_of: _dt.datetime, listing: DataFrame | None = None,
               terminal_mode: str = "any", **report_options) -> DataFrame:
-    """The daily run: transactions, blacklist, terminals, then cards, accounts and clients; commit the
-    watermarks after the tables; then write the report partition for `as_of` from the committed state."""
-    run = wh.begin()
-    # A feed given as None has no file in this run and is left as it is.
-    if inputs.get("txn_feed") is not None:
-        run.load_transactions(inputs["txn_feed"], listing)
-    if inputs.get("blacklist_feed") is not None:
-        run.load_blacklist(inputs["blacklist_feed"], listing)
-    if inputs.get("terminal_feed") is not None:
-        run.load_terminals(inputs["terminal_feed"], listing, mode=terminal_mode)
-    run.load_source("cards", inputs["src_cards"])
-    run.load_source("accounts", inputs["src_accounts"])
-    run.load_source("clients", inputs["src_clients"])
-    commit = run.commit()
-    return wh.write_report(as_of, commit, **report_options)
+    """The daily run: load and commit everything, then write the report of day `as_of` from the committed state."""
+    return wh.write_report(as_of, run_loads(wh, inputs, listing, terminal_mode), **report_options)

@@ -28,7 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def check_transaction_feed(raw: DataFrame) -> DataFrame:
     """Raw transaction lines with their parsed `file_date`, `trans_date` and `amt`, and `reason`, the
     first validation failure (NULL for a valid line)."""
-    return _with_txn_checks(raw)
+    parsed = F.struct(C.parse_file_date("file_name", "transactions").alias("file_date"),
+                      C.parse_time("transaction_date").alias("trans_date"), C.parse_amount("amount").alias("amt"))
+    # A generator keeps later filters on these columns from parsing every line again below it.
+    return raw.select(*TXN_RAW_COLUMNS, F.inline(F.array(parsed))).withColumn(
+        "reason",
+        F.when(F.col("file_date").isNull(), F.lit("bad_file_name"))
+        .when(F.col("trans_date").isNull(), F.lit("bad_date"))
+        .when(F.col("amt").isNull(), F.lit("bad_amount")))
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
@@ -43,33 +50,14 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*TXN_RAW_COLUMNS, "reason")
 
 
-def _with_txn_checks(raw: DataFrame) -> DataFrame:
-    return (
-        raw.withColumn("file_date", C.parse_file_date("file_name", "transactions"))
-        .withColumn("trans_date", C.parse_time("transaction_date"))
-        .withColumn("amt", C.parse_amount("amount"))
-        .withColumn(
-            "reason",
-            F.when(F.col("file_date").isNull(), F.lit("bad_file_name"))
-            .when(F.col("trans_date").isNull(), F.lit("bad_date"))
-            .when(F.col("amt").isNull(), F.lit("bad_amount")),
-        )
-    )
-
-
 def parse_transaction_feed(raw: DataFrame) -> DataFrame:
     """Valid transaction lines, typed and stamped with their file date; repeats are kept."""
-    return (
-        _with_txn_checks(raw)
-        .where(F.col("reason").isNull())
-        .select(F.col("transaction_id").alias("trans_id"), "trans_date", "amt", "card_num",
-                "oper_type", "oper_result", "terminal", "file_date")
-    )
+    return valid_lines(check_transaction_feed(raw))
 
 
 def quarantine_transaction_rows(raw: DataFrame) -> DataFrame:
     """Transaction lines that fail validation, unchanged, with the first reason found."""
-    return _with_txn_checks(raw).where(F.col("reason").isNotNull()).select(*TXN_RAW_COLUMNS, "reason")
+    return rejected_lines(check_transaction_feed(raw))
 
 
 def split_transaction_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,28 +19,27 @@ def read_transaction_files(spark: SparkSession, folder: str, glob: str = "transa
     """Read every transaction file in `folder` with a fixed schema of seven strings.
 
     Columns are taken by position and the header text is ignored; Spark's CSV reader skips exactly one
-    header line per file. Empty fields read as NULL. `file_name` is each row's own file name, taken
+    header line per file. Quotes are ordinary text. Empty fields read as NULL. `file_name` is each row's own file name, taken
     from the file metadata, so no per-file listing reaches the driver.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TXN_FILE_COLUMNS])
     df = (spark.read.schema(schema)
           .option("sep", ";").option("header", True).option("enforceSchema", True)
-          .option("encoding", "UTF-8").option("mode", "PERMISSIVE").option("pathGlobFilter", glob)
+          .option("quote", "").option("encoding", "UTF-8").option("mode", "PERMISSIVE").option("pathGlobFilter", glob)
           .csv(folder))
     return df.select(*TXN_FILE_COLUMNS, F.col("_metadata.file_name").alias("file_name"))
 
 
-def export_report(report: DataFrame, folder: str) -> None:
-    """Write the report as UTF-8 `;`-separated text with a header line, one folder per report day
-    (`report_day=yyyy-MM-dd`); rerunning a day replaces only that day's folder."""
+def export_report(report: DataFrame, folder: str, day: _dt.datetime) -> None:
+    """Write the report of one day as UTF-8 `;`-separated text with a header line, in a folder of its own
+    (`report_day=yyyy-MM-dd`); rerunning a day replaces that folder, also by an empty report."""
     out = report.select(
         C.format_time("event_dt").alias("event_dt"), "passport", "fio", "phone", "event_type",
-        C.format_time("report_dt").alias("report_dt"),
-        F.date_format("report_dt", "yyyy-MM-dd").alias("report_day"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_day")
+        C.format_time("report_dt").alias("report_dt"))
+    (out.write.mode("overwrite")
      .option("sep", ";").option("header", True).option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", "").option("nullValue", "").csv(folder))
+     .option("emptyValue", "").option("nullValue", "").csv(f"{folder}/report_day={day:%Y-%m-%d}"))
 
 
 def read_exported_report(spark: SparkSession, folder: str) -> DataFrame:

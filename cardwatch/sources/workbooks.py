@@ -4,7 +4,7 @@ Spark has no spreadsheet source, so the workbooks are loaded as binary files and
 on an executor with the standard library (`zipfile`, `xml.etree`). Only the named sheet is read,
 columns are taken by position (cell references, so skipped empty cells stay in place), shared and
 inline strings are both understood, and date cells are converted from spreadsheet serial days.
-Workbooks are spread one per task before decoding.
+Spark packs the workbooks into tasks by size.
 """
 
 from __future__ import annotations
@@ -16,21 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.functions import columns as C
+
 BLACKLIST_COLUMNS = [("entry_date", "date"), ("passport", "string")]
 TERMINAL_COLUMNS = [("terminal_id", "string"), ("terminal_type", "string"), ("terminal_city", "string"),
                     ("terminal_address", "string")]
 
 
 def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[tuple[str, str]],
-                header_rows: int = 1, glob: str = "*.xlsx") -> DataFrame:
+                header_rows: int = 1, name: str = r"\.xlsx$") -> DataFrame:
     """One row per data row of sheet `sheet` in every workbook of `folder`, plus `file_name`.
 
     `columns` gives (name, kind) by position, kind 'string' or 'date'; empty cells are NULL and
-    `header_rows` leading rows are skipped.
+    `header_rows` leading rows are skipped. Only files whose name matches `name` are read, and one that can't be
+    read, or lacks the sheet, fails the job with its path: a damaged delivery must not pass for an empty one.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    n = max(files.select("path").count(), 1)
-    files = files.repartitionByRange(n, "path")
+    files = (spark.read.format("binaryFile").load(folder).select("path", "content")
+             .where(F.regexp_extract("path", "[^/]*$", 0).rlike(name)))
     fields = [T.StructField(name, T.TimestampNTZType() if kind == "date" else T.StringType()) for name, kind in columns]
     schema = T.StructType(fields + [T.StructField("file_name", T.StringType())])
     spec = list(columns)
@@ -59,18 +61,14 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
             return "".join(t.text or "" for t in node.iter(f"{{{ns['m']}}}t"))
 
         def sheet_rows(data):
-            try:
-                z = zipfile.ZipFile(io.BytesIO(data))
-            except zipfile.BadZipFile:
-                # Lock files and other non-workbooks that happen to match the pattern carry no rows.
-                return []
+            z = zipfile.ZipFile(io.BytesIO(data))
             wb = ET.fromstring(z.read("xl/workbook.xml"))
             rid = None
             for s in wb.iter(f"{{{ns['m']}}}sheet"):
                 if s.get("name") == sheet:
                     rid = s.get(rel_ns)
             if rid is None:
-                return []
+                raise ValueError(f"it has no sheet {sheet!r}")
             rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
             target = None
             for r in rels:
@@ -104,10 +102,7 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
                         else:
                             val = raw
                     if val is not None and spec[i][1] == "date":
-                        try:
-                            val = dt.datetime(1899, 12, 30) + dt.timedelta(days=float(val))
-                        except ValueError:
-                            val = None
+                        val = dt.datetime(1899, 12, 30) + dt.timedelta(days=float(val))
                     values[i] = val
                 out.append(values)
             return out[header_rows:]
@@ -115,9 +110,13 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
         for pdf in batches:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                name = path.rstrip("/").rsplit("/", 1)[-1]
-                for values in sheet_rows(bytes(content)):
-                    rows.append([*values, name])
+                file = path.rstrip("/").rsplit("/", 1)[-1]
+                try:
+                    found = sheet_rows(bytes(content))
+                except Exception as e:
+                    raise ValueError(f"cannot read workbook {path}: {e}") from e
+                for values in found:
+                    rows.append([*values, file])
             frame = pd.DataFrame(rows, columns=[*names, "file_name"])
             for c, kind in spec:
                 if kind == "date":
@@ -131,9 +130,9 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
 
 def read_blacklist_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the 'blacklist' sheets: entry date and passport."""
-    return read_sheets(spark, folder, "blacklist", BLACKLIST_COLUMNS, glob="*.xlsx")
+    return read_sheets(spark, folder, "blacklist", BLACKLIST_COLUMNS, name=C.FEED_FILE_PATTERNS["passport_blacklist"])
 
 
 def read_terminal_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the 'terminals' sheets: id, type, city and address."""
-    return read_sheets(spark, folder, "terminals", TERMINAL_COLUMNS, glob="*.xlsx")
+    return read_sheets(spark, folder, "terminals", TERMINAL_COLUMNS, name=C.FEED_FILE_PATTERNS["terminals"])

@@ -6,13 +6,13 @@ txn_checked AS (
              THEN try_strptime(substr(file_name, 14, 8), '%d%m%Y') END AS file_date,
         CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
              THEN try_cast(transaction_date AS TIMESTAMP) END AS parsed_date,
-        replace(split_part(regexp_replace(regexp_replace(amount, '([0-9]) ([0-9])', '\1\2', 'g'),
-                                          '([0-9]) ([0-9])', '\1\2', 'g'), ' ', 1), ',', '.') AS amount_text
+        replace(split_part(regexp_replace(regexp_replace(amount, '([0-9]) +([0-9])', '\1\2', 'g'),
+                                          '([0-9]) +([0-9])', '\1\2', 'g'), ' ', 1), ',', '.') AS amount_text
     FROM txn_feed
 ),
 txn_typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]{1,16}(\.[0-9]{1,2})?')
+        CASE WHEN regexp_full_match(amount_text, '[+-]?0*[0-9]{1,16}(\.[0-9]{1,2})?')
              THEN try_cast(amount_text AS DECIMAL(18,2)) END AS parsed_amt
     FROM txn_checked
 ),

@@ -33,10 +33,10 @@ BLACKLIST_RAW_SCHEMA = T.StructType([T.StructField("entry_date", T.TimestampNTZT
                                      T.StructField("file_name", T.StringType())])
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 8) -> DataFrame:
-    """Rows of the Parquet files arriving in `folder`, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False).parquet(folder))
+def landing_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of the Parquet files arriving in `folder`. All that wait are taken together, because files arrive in any
+    order and a load applies them by date; a file split off into a later batch would come after newer dates."""
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -50,7 +50,7 @@ def _checkpoint(wh: W.Warehouse, name: str) -> str:
     return f"{wh.root}/_streams/{name}"
 
 
-def stream_transaction_load(spark: SparkSession, landing: str, wh: W.Warehouse, max_files_per_trigger: int = 8) -> DataFrame:
+def stream_transaction_load(spark: SparkSession, landing: str, wh: W.Warehouse) -> DataFrame:
     """Validate, quarantine and upsert arriving transaction files; returns the final transaction table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -58,29 +58,29 @@ def stream_transaction_load(spark: SparkSession, landing: str, wh: W.Warehouse,
         run.load_transactions(batch)
         run.commit()
 
-    run_until_caught_up(landing_stream(spark, landing, TXN_RAW_SCHEMA, max_files_per_trigger), apply,
+    run_until_caught_up(landing_stream(spark, landing, TXN_RAW_SCHEMA), apply,
                         _checkpoint(wh, "transactions"))
     return wh.table("transactions")
 
 
-def stream_blacklist_load(spark: SparkSession, landing: str, wh: W.Warehouse, max_files_per_trigger: int = 8) -> DataFrame:
+def stream_blacklist_load(spark: SparkSession, landing: str, wh: W.Warehouse) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         run = wh.begin()
         run.load_blacklist(batch)
         run.commit()
 
-    run_until_caught_up(landing_stream(spark, landing, BLACKLIST_RAW_SCHEMA, max_files_per_trigger), apply,
+    run_until_caught_up(landing_stream(spark, landing, BLACKLIST_RAW_SCHEMA), apply,
                         _checkpoint(wh, "passport_blacklist"))
     return wh.table("passport_blacklist")
 
 
-def stream_terminal_history(spark: SparkSession, landing: str, wh: W.Warehouse, max_files_per_trigger: int = 8) -> DataFrame:
+def stream_terminal_history(spark: SparkSession, landing: str, wh: W.Warehouse) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         run = wh.begin()
         run.load_terminals(batch)
         run.commit()
 
-    run_until_caught_up(landing_stream(spark, landing, TERMINAL_RAW_SCHEMA, max_files_per_trigger), apply,
+    run_until_caught_up(landing_stream(spark, landing, TERMINAL_RAW_SCHEMA), apply,
                         _checkpoint(wh, "terminals"))
     return wh.table("terminals_hist")
 
@@ -95,7 +95,7 @@ def _touched_cards(batch_valid: DataFrame, previous: DataFrame | None) -> DataFr
     return cards.where(F.col("card_num").isNotNull()).distinct()
 
 
-def _stream_alerts(spark, landing, wh, name, flag_fn, columns, max_files_per_trigger):
+def _stream_alerts(spark, landing, wh, name, flag_fn, columns):
     def apply(batch: DataFrame, batch_id: int) -> None:
         run = wh.begin()
         previous = run._table("transactions")
@@ -104,9 +104,6 @@ def _stream_alerts(spark, landing, wh, name, flag_fn, columns, max_files_per_tri
         valid = valid.where(F.col("file_date") > C.ts(wm))
         touched = _touched_cards(valid, previous)
         current = run.load_transactions(batch)
-        if current is None:
-            run.commit()
-            return
         scope = current.join(touched, "card_num", "left_semi")
         fresh = flag_fn(scope).where(F.col("_alert")).select(*columns)
         old = run._table(name)
@@ -115,16 +112,16 @@ def _stream_alerts(spark, landing, wh, name, flag_fn, columns, max_files_per_tri
         run._write_table(name, alerts)
         run.commit()
 
-    run_until_caught_up(landing_stream(spark, landing, TXN_RAW_SCHEMA, max_files_per_trigger), apply,
+    run_until_caught_up(landing_stream(spark, landing, TXN_RAW_SCHEMA), apply,
                         _checkpoint(wh, name))
     out = wh.table(name)
     if out is None:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        return spark.createDataFrame([], ", ".join(f"{c} {'timestamp_ntz' if c == 'trans_date' else 'string'}" for c in columns))
     return out.select(*columns)
 
 
 def stream_city_hop_alerts(spark: SparkSession, landing: str, wh: W.Warehouse, terminals: DataFrame,
-                           seconds: int = 3600, max_files_per_trigger: int = 8) -> DataFrame:
+                           seconds: int = 3600) -> DataFrame:
     """Transactions on a card used in another city less than `seconds` away, before client matching."""
 
     def flag(tx: DataFrame) -> DataFrame:
@@ -132,15 +129,14 @@ def stream_city_hop_alerts(spark: SparkSession, landing: str, wh: W.Warehouse, t
         return temporal.city_hop_flag(with_city, seconds=seconds, flag="_alert")
 
     return _stream_alerts(spark, landing, wh, "city_hop_alerts", flag,
-                          ["trans_id", "card_num", "trans_date", "terminal_city"], max_files_per_trigger)
+                          ["trans_id", "card_num", "trans_date", "terminal_city"])
 
 
-def stream_reject_run_alerts(spark: SparkSession, landing: str, wh: W.Warehouse, seconds: int = 1200,
-                             max_files_per_trigger: int = 8) -> DataFrame:
+def stream_reject_run_alerts(spark: SparkSession, landing: str, wh: W.Warehouse, seconds: int = 1200) -> DataFrame:
     """Successes right after three rejections on the card within `seconds`, before client matching."""
 
     def flag(tx: DataFrame) -> DataFrame:
         return temporal.reject_run_flag(tx, seconds=seconds, flag="_alert")
 
     return _stream_alerts(spark, landing, wh, "reject_run_alerts", flag,
-                          ["trans_id", "card_num", "trans_date"], max_files_per_trigger)
+                          ["trans_id", "card_num", "trans_date"])
