@@ -20,6 +20,8 @@ BEHIND_LINE = r"(?<=[.,\n])"
 UNIT, LONGEST = 8, 63
 #: Lines of so many units are always fingerprints, as a run may hold no other.
 LONG_LINE = 9
+#: A fingerprint's place is a number: the line's own above, then so many hash bits of the lines before and after it.
+NEAR_BITS = 18
 
 
 def _line_keys(text: str) -> Column:
@@ -49,7 +51,10 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     window = -(-units // LONG_LINE) + 1
     lines = saved(docs.select("row", "order", _line_keys("text").alias("keys")), "lines")
     # Sorted by key, a line's first place in its own text comes before its repeats there.
-    found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(window)}, struct(k, i), NULL)), x -> x IS NOT NULL))")
+    near = f"(coalesce(get(keys, {{}}), 0L) & {2**NEAR_BITS - 1})"
+    place = f"shiftleft(CAST(i AS long), {2 * NEAR_BITS}) | shiftleft({near.format('i - 1')}, {NEAR_BITS}) | {near.format('i + 1')}"
+    found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(window)}, struct(k, {place} AS i), NULL)), "
+                   "x -> x IS NOT NULL))")
     prints = (lines.select("row", "order", found.alias("found"))
               .select("row", "order", F.explode(F.expr(
                   "transform(found, (x, i) -> struct(x.k AS key, x.i AS at, i = 0 OR found[greatest(i - 1, 0)].k != x.k AS new))")).alias("f"))
@@ -59,7 +64,11 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
                                        F.min(new).alias("source_order"), F.count("*").alias("n")).where("n > 1").drop("n"))
     pairs = (prints.join(first.hint("shuffle_hash"), "key")
              .where("order > source_order OR row = source AND at > source_at OR order = source_order AND row > source")
-             .groupBy("row", "source").agg(F.collect_set(F.col("at") - F.col("source_at")).alias("shifts")))
+             # A line too short to be a run must also agree with the source in the line before or after it.
+             .where(f"{_units('key')} >= {units} OR (at ^ source_at) & {2**NEAR_BITS - 1} = 0 "
+                    f"OR shiftright(at ^ source_at, {NEAR_BITS}) & {2**NEAR_BITS - 1} = 0")
+             .groupBy("row", "source").agg(F.collect_set(F.expr(
+                 f"int(shiftright(at, {2 * NEAR_BITS}) - shiftright(source_at, {2 * NEAR_BITS}))")).alias("shifts")))
     both = (pairs.join(lines.select("row", "keys"), "row")
             .join(lines.select(F.col("row").alias("source"), F.col("keys").alias("earlier")), "source")
             .select("row", "keys", "earlier", F.explode("shifts").alias("shift")))

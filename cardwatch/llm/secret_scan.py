@@ -77,7 +77,7 @@ def step_weights(samples: DataFrame, value: str = "value", random: str = "random
     return out
 
 
-def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.5, key: str = "doc_id",
+def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.1, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """(doc_id, patterns, random) of every document: spans of the known patterns in the order of their places, and spans of
     other strings with a digit that the model finds random by more than `threshold` a step.
