@@ -69,9 +69,11 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
                     f"OR shiftright(at ^ source_at, {NEAR_BITS}) & {2**NEAR_BITS - 1} = 0")
              .groupBy("row", "source").agg(F.collect_set(F.expr(
                  f"int(shiftright(at, {2 * NEAR_BITS}) - shiftright(source_at, {2 * NEAR_BITS}))")).alias("shifts")))
-    both = (pairs.join(lines.select("row", "keys"), "row")
-            .join(lines.select(F.col("row").alias("source"), F.col("keys").alias("earlier")), "source")
-            .select("row", "keys", "earlier", F.explode("shifts").alias("shift")))
+    # Both joins take the same columns by their own names, so that Spark deals them out once.
+    keys = lines.select("row", "keys")
+    later, earlier = keys.alias("later"), keys.alias("earlier")
+    both = (pairs.alias("p").join(later, F.col("p.row") == F.col("later.row")).join(earlier, F.col("p.source") == F.col("earlier.row"))
+            .select("p.row", "later.keys", F.col("earlier.keys").alias("earlier"), F.explode("p.shifts").alias("shift")))
     # Lines of the later text where the two disagree split their overlap into runs.
     breaks = F.expr("""filter(sequence(greatest(shift, 0) - 1, least(size(keys), size(earlier) + shift)), i ->
         i < greatest(shift, 0) OR i >= least(size(keys), size(earlier) + shift) OR keys[i] != earlier[i - shift])""")
