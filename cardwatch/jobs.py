@@ -331,6 +331,15 @@ def fraud_city_hop_live_terminals(spark, data_dir):
     return _report(spark, data_dir, ("3",), include_deleted=False)
 
 
+def quarantine_summary(spark, data_dir):
+    """Rejected lines per transaction file and reason, with the file's number of lines, to chase the feed's suppliers."""
+    counts = feeds.check_transaction_feed(raw(spark, data_dir, "txn_feed")).groupBy("file_name", "reason").count()
+    # At most four rows per file are left, so the window is small for any file.
+    lines = F.sum("count").over(Window.partitionBy("file_name"))
+    return counts.withColumn("file_lines", lines).where("reason IS NOT NULL").select(
+        "file_name", "reason", F.col("count").alias("rejected_lines"), "file_lines")
+
+
 def fraud_reject_run(spark, data_dir):
     return _report(spark, data_dir, ("4",))
 
