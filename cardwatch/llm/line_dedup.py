@@ -2,7 +2,7 @@
 
 A line here ends at a line break, full stop or comma, so that passages inside long paragraphs are found too. Each
 line has a key of its length and hash. Winnowing picks the key of the longest line in every window, smallest hash first,
-as a fingerprint, so two copies of a run at least one window long always pick the same one. Each fingerprint is joined with
+as a fingerprint. Windows are as long as the shortest run to delete, so two copies of a run always pick the same one. Each fingerprint is joined with
 its first position in the corpus, the match is extended both ways while lines agree, and long enough runs are deleted
 from the later place. The first copy of every line stays.
 """
@@ -18,8 +18,8 @@ from cardwatch.llm.tables import saved
 BEHIND_LINE = r"(?<=[.,\n])"
 #: A line's length counts in units of so many characters, up to LONGEST units.
 UNIT, LONGEST = 8, 63
-#: Lines of so many units are always fingerprints, as a run may hold no other.
-LONG_LINE = 9
+#: How many lines to each side are looked at when fingerprints are chosen.
+NEIGHBOURS = 5
 #: A fingerprint's place is a number: the line's own above, then so many hash bits of the lines before and after it.
 NEAR_BITS = 18
 
@@ -36,32 +36,36 @@ def _units(key: str) -> str:
     return f"({LONGEST} - shiftright({key}, 57))"
 
 
-def _is_fingerprint(window: int) -> str:
-    """Whether key k at place i of `keys` is the smallest of any window that holds it, or a long line's."""
-    near = {o: f"k <= coalesce(get(keys, i + {o}), k)" if o > 0 else f"k <= IF(i + {o} < 0, k, get(keys, i + {o}))"
-            for o in range(1 - window, window) if o}
-    windows = (" AND ".join(near[o] for o in range(first, first + window) if o) for first in range(1 - window, 1))
-    return f"k < shiftleft({LONGEST}L, 57) AND ({_units('k')} >= {LONG_LINE} OR {' OR '.join(f'({w})' for w in windows)})"
+def _is_fingerprint(units: int) -> str:
+    """Whether key k at place i of `keys` is the smallest of any `units` of text that hold it.
+
+    That is so if the lines around it, up to the next smaller key on either side, add up to so much. Where the next
+    few lines do not settle it, the line is taken.
+    """
+    def beside(step: int, at: int = 1) -> str:
+        other = f"get(keys, i + {step * at})"
+        return f"IF({other} >= k, {_units(other)} + {beside(step, at + 1)}, 0)" if at <= NEIGHBOURS else str(units)
+
+    return f"k < shiftleft({LONGEST}L, 57) AND ({_units('k')} >= {units} OR {_units('k')} + {beside(-1)} + {beside(1)} >= {units})"
 
 
 def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     """(row, runs) for rows with later copies: runs are (first line, line after the last), from 0."""
-    units = max(LONG_LINE, min_chars // UNIT)
-    # A run without a long line has so many lines at least.
-    window = -(-units // LONG_LINE) + 1
+    units = max(1, min_chars // UNIT)
     lines = saved(docs.select("row", "order", _line_keys("text").alias("keys")), "lines")
     # Sorted by key, a line's first place in its own text comes before its repeats there.
     near = f"(coalesce(get(keys, {{}}), 0L) & {2**NEAR_BITS - 1})"
     place = f"shiftleft(CAST(i AS long), {2 * NEAR_BITS}) | shiftleft({near.format('i - 1')}, {NEAR_BITS}) | {near.format('i + 1')}"
-    found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(window)}, struct(k, {place} AS i), NULL)), "
+    found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(units)}, struct(k, {place} AS i), NULL)), "
                    "x -> x IS NOT NULL))")
     prints = (lines.select("row", "order", found.alias("found"))
               .select("row", "order", F.explode(F.expr(
                   "transform(found, (x, i) -> struct(x.k AS key, x.i AS at, i = 0 OR found[greatest(i - 1, 0)].k != x.k AS new))")).alias("f"))
               .select("f.key", "f.at", "f.new", "row", "order"))
     new = F.when(F.col("new"), F.col("order"))
-    first = (prints.groupBy("key").agg(F.min_by("row", new).alias("source"), F.min_by("at", new).alias("source_at"),
-                                       F.min(new).alias("source_order"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Read from files, the first places can be joined in parts where one line is in very many texts.
+    first = saved(prints.groupBy("key").agg(F.min_by("row", new).alias("source"), F.min_by("at", new).alias("source_at"),
+                                            F.min(new).alias("source_order"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
     pairs = (prints.join(first.hint("shuffle_hash"), "key")
              .where("order > source_order OR row = source AND at > source_at OR order = source_order AND row > source")
              # A line too short to be a run must also agree with the source in the line before or after it.
