@@ -58,16 +58,20 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     place = f"shiftleft(CAST(i AS long), {2 * NEAR_BITS}) | shiftleft({near.format('i - 1')}, {NEAR_BITS}) | {near.format('i + 1')}"
     found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(units)}, struct(k, {place} AS i), NULL)), "
                    "x -> x IS NOT NULL))")
+    # A line that stands further up in the same text between the same lines is compared with that place, `back`.
+    before = "found[greatest(i - 1, 0)]"
     prints = (lines.select("row", "order", found.alias("found"))
-              .select("row", "order", F.explode(F.expr(
-                  "transform(found, (x, i) -> struct(x.k AS key, x.i AS at, i = 0 OR found[greatest(i - 1, 0)].k != x.k AS new))")).alias("f"))
-              .select("f.key", "f.at", "f.new", "row", "order"))
+              .select("row", "order", F.explode(F.expr(f"""transform(found, (x, i) -> struct(
+                  x.k AS key, x.i AS at, i = 0 OR {before}.k != x.k AS new,
+                  IF(i > 0 AND {before}.k = x.k AND (x.i ^ {before}.i) & {2**(2 * NEAR_BITS) - 1} = 0, {before}.i, NULL) AS back))""")).alias("f"))
+              .select("f.key", "f.at", "f.new", "f.back", "row", "order"))
     new = F.when(F.col("new"), F.col("order"))
     # Read from files, the first places can be joined in parts where one line is in very many texts.
     first = saved(prints.groupBy("key").agg(F.min_by("row", new).alias("source"), F.min_by("at", new).alias("source_at"),
                                             F.min(new).alias("source_order"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
     pairs = (prints.join(first.hint("shuffle_hash"), "key")
-             .where("order > source_order OR row = source AND at > source_at OR order = source_order AND row > source")
+             .where("back IS NOT NULL OR order > source_order OR row = source AND at > source_at OR order = source_order AND row > source")
+             .withColumns({"source": F.expr("IF(back IS NULL, source, row)"), "source_at": F.coalesce("back", "source_at")})
              # A line too short to be a run must also agree with the source in the line before or after it.
              .where(f"{_units('key')} >= {units} OR (at ^ source_at) & {2**NEAR_BITS - 1} = 0 "
                     f"OR shiftright(at ^ source_at, {NEAR_BITS}) & {2**NEAR_BITS - 1} = 0")

@@ -97,6 +97,13 @@ def test_repeated_passages_stay_once(docs, texts, none):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_lines_repeated_within_a_text_stay_once(spark):
+    verse, other = "the same words again and again.", "some other words that stand between them."
+    rows = [(1, verse * 300), (2, verse * 200), (3, (verse + other) * 50), (4, "short.")]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: verse, 2: "", 3: verse + other, 4: "short."}
+
+
 def ids(text):
     return [*words.encoder(FILE).tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
