@@ -1,100 +1,46 @@
 """Removal of passages that repeat earlier text, line by line.
 
-A line here ends at a line break, full stop or comma, so that passages inside long paragraphs are found too. Each
-line has a key of its length and hash. Winnowing picks the key of the longest line in every window, smallest hash first,
-as a fingerprint. Windows are as long as the shortest run to delete, so two copies of a run always pick the same one. Each fingerprint is joined with
-its first position in the corpus, the match is extended both ways while lines agree, and long enough runs are deleted
-from the later place. The first copy of every line stays.
+A line here ends at a line break, full stop or comma, so that passages inside long paragraphs are found too. From every
+line on, the shortest run of lines that is long enough to delete is hashed. A run whose hash stands earlier in the
+corpus is deleted, and longer passages go as overlapping runs. As all runs are hashed and equal ones agree over their whole
+length, the first place of each hash tells all that is needed, and no two texts are compared. The first copy of every line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.tables import saved
-
 #: Cuts a text behind each line end; the parts join to the same text.
 BEHIND_LINE = r"(?<=[.,\n])"
-#: A line's length counts in units of so many characters, up to LONGEST units.
-UNIT, LONGEST = 8, 63
-#: How many lines to each side are looked at when fingerprints are chosen.
-NEIGHBOURS = 5
-#: A fingerprint's place is a number: the line's own above, then so many hash bits of the lines before and after it.
-NEAR_BITS = 18
-
-
-def _line_keys(text: str) -> Column:
-    """For each line a number with its length in the upper bits, the longest first, and its hash below."""
-    lines = F.split(F.replace(F.replace(F.col(text), F.lit("."), F.lit("\n")), F.lit(","), F.lit("\n")), "\n", -1)
-    return F.transform(lines, lambda x: F.shiftleft(
-        (F.lit(LONGEST) - F.least(F.lit(LONGEST), F.floor(F.octet_length(x) / UNIT))).cast("long"), 57).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(x), 7)))
 
 
-def _units(key: str) -> str:
-    return f"({LONGEST} - shiftright({key}, 57))"
+def _runs_from_each_line(text: str, min_chars: int) -> str:
+    """SQL for the shortest runs of at least min_chars characters, one from each line on that has so much text left.
 
-
-def _is_fingerprint(units: int) -> str:
-    """Whether key k at place i of `keys` is the smallest of any `units` of text that hold it.
-
-    That is so if the lines around it, up to the next smaller key on either side, add up to so much. Where the next
-    few lines do not settle it, the line is taken.
+    A run's last line end counts but is not part of the string, and all line ends are written as line breaks. Each
+    match looks ahead over a run and moves on by one line. Spaces before a run are left out, so that a passage is the
+    same at the start of a text and behind other sentences.
     """
-    def beside(step: int, at: int = 1) -> str:
-        other = f"get(keys, i + {step * at})"
-        return f"IF({other} >= k, {_units(other)} + {beside(step, at + 1)}, 0)" if at <= NEIGHBOURS else str(units)
-
-    return f"k < shiftleft({LONGEST}L, 57) AND ({_units('k')} >= {units} OR {_units('k')} + {beside(-1)} + {beside(1)} >= {units})"
+    run = rf"\G *+(?=((?s:.{{{max(0, min_chars - 1)}}})(?:(?=\n)|[^\n]+)))[^\n]*\n?"
+    return f"regexp_extract_all(replace(replace({text}, '.', '\n'), ',', '\n'), r'{run}', 1)"
 
 
 def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(row, runs) for rows with later copies: runs are (first line, line after the last), from 0."""
-    units = max(1, min_chars // UNIT)
-    lines = saved(docs.select("row", "order", _line_keys("text").alias("keys")), "lines")
-    # Sorted by key, a line's first place in its own text comes before its repeats there.
-    near = f"(coalesce(get(keys, {{}}), 0L) & {2**NEAR_BITS - 1})"
-    place = f"shiftleft(CAST(i AS long), {2 * NEAR_BITS}) | shiftleft({near.format('i - 1')}, {NEAR_BITS}) | {near.format('i + 1')}"
-    found = F.expr(f"sort_array(filter(transform(keys, (k, i) -> IF({_is_fingerprint(units)}, struct(k, {place} AS i), NULL)), "
-                   "x -> x IS NOT NULL))")
-    # A line that stands further up in the same text between the same lines is compared with that place, `back`.
-    before = "found[greatest(i - 1, 0)]"
-    prints = (lines.select("row", "order", found.alias("found"))
-              .select("row", "order", F.explode(F.expr(f"""transform(found, (x, i) -> struct(
-                  x.k AS key, x.i AS at, i = 0 OR {before}.k != x.k AS new,
-                  IF(i > 0 AND {before}.k = x.k AND (x.i ^ {before}.i) & {2**(2 * NEAR_BITS) - 1} = 0, {before}.i, NULL) AS back))""")).alias("f"))
-              .select("f.key", "f.at", "f.new", "f.back", "row", "order"))
-    new = F.when(F.col("new"), F.col("order"))
-    # Read from files, the first places can be joined in parts where one line is in very many texts.
-    first = saved(prints.groupBy("key").agg(F.min_by("row", new).alias("source"), F.min_by("at", new).alias("source_at"),
-                                            F.min(new).alias("source_order"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
-    pairs = (prints.join(first.hint("shuffle_hash"), "key")
-             .where("back IS NOT NULL OR order > source_order OR row = source AND at > source_at OR order = source_order AND row > source")
-             .withColumns({"source": F.expr("IF(back IS NULL, source, row)"), "source_at": F.coalesce("back", "source_at")})
-             # A line too short to be a run must also agree with the source in the line before or after it.
-             .where(f"{_units('key')} >= {units} OR (at ^ source_at) & {2**NEAR_BITS - 1} = 0 "
-                    f"OR shiftright(at ^ source_at, {NEAR_BITS}) & {2**NEAR_BITS - 1} = 0")
-             .groupBy("row", "source").agg(F.collect_set(F.expr(
-                 f"int(shiftright(at, {2 * NEAR_BITS}) - shiftright(source_at, {2 * NEAR_BITS}))")).alias("shifts")))
-    # Both joins take the same columns by their own names, so that Spark deals them out once.
-    keys = lines.select("row", "keys")
-    later, earlier = keys.alias("later"), keys.alias("earlier")
-    both = (pairs.alias("p").join(later, F.col("p.row") == F.col("later.row")).join(earlier, F.col("p.source") == F.col("earlier.row"))
-            .select("p.row", "later.keys", F.col("earlier.keys").alias("earlier"), F.explode("p.shifts").alias("shift")))
-    # Lines of the later text where the two disagree split their overlap into runs.
-    breaks = F.expr("""filter(sequence(greatest(shift, 0) - 1, least(size(keys), size(earlier) + shift)), i ->
-        i < greatest(shift, 0) OR i >= least(size(keys), size(earlier) + shift) OR keys[i] != earlier[i - shift])""")
-    size = f"aggregate(slice(keys, r.from + 1, r.to - r.from), 0L, (a, k) -> a + {_units('k')})"
-    runs = both.select("row", "keys", breaks.alias("breaks")).select("row", F.explode(F.expr(f"""
-        filter(transform(sequence(1, size(breaks) - 1), k -> struct(breaks[k - 1] + 1 AS from, breaks[k] AS to)),
-               r -> r.to > r.from AND {size} >= {units})""")).alias("run"))
-    return runs.groupBy("row").agg(F.collect_set("run").alias("runs"))
+    """(row, runs) for rows with later copies: runs are (first line, line after the last), from 0, in order."""
+    runs = F.expr(f"""transform({_runs_from_each_line('text', min_chars)}, (run, i) -> struct(
+        xxhash64(run) AS key, i AS from, int(i + 1 + octet_length(run) - octet_length(replace(run, '\n', ''))) AS to))""")
+    places = docs.select("row", "order", F.explode(runs).alias("run")).select(
+        "run.key", F.struct("order", "row", "run.from", "run.to").alias("place")).repartition("key")
+    # Both sides take the same columns, so that Spark hashes the texts and deals out the places once.
+    first = places.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = places.join(first.hint("shuffle_hash"), "key").where("place > first")
+    return later.groupBy("place.row").agg(F.sort_array(F.collect_set(F.struct("place.from", "place.to"))).alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 150, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows and columns of docs, with every run of lines that stands earlier in the corpus and is at least about
-    `min_chars` long deleted from `text`.
+    """The rows and columns of docs, with every run of lines that stands earlier in the corpus and is at least
+    `min_chars` long, deleted from `text`. Line ends count but are all taken as equal; spaces before the run do not count.
 
     Earlier means in a row with a smaller key, or further up in the same text; null keys come first. Rows equal in
     key and text count as one and stay equal. Null texts stay null, and a text that is wholly repeated becomes empty.
@@ -106,7 +52,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 150, key: str = "doc_i
                         F.col(text).alias("text"))
     runs = repeated_runs(texts.where("text != ''"), min_chars)
     whole = F.col("doc")[text]
-    kept = F.array_join(F.filter(F.split(whole, BEHIND_LINE, -1), lambda line, i: ~F.exists(
-        "runs", lambda r: (i >= r["from"]) & (i < r["to"]))), "")
+    both = rows.join(runs.hint("shuffle_hash"), "row", "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(whole, BEHIND_LINE, -1)))
+    # No run ends before an earlier one does, so what stays lies between each run's end and the next one's start.
+    kept = F.expr("""array_join(flatten(transform(sequence(0, size(runs)), i -> slice(lines, coalesce(get(runs, i - 1).to, 0) + 1,
+        greatest(0, coalesce(get(runs, i).from, size(lines)) - coalesce(get(runs, i - 1).to, 0))))), '')""")
     new = F.when(F.col("runs").isNull(), whole).otherwise(kept)
-    return rows.join(runs.hint("shuffle_hash"), "row", "left").select(*(new.alias(c) if c == text else F.col("doc")[c].alias(c) for c in names))
+    return both.select(*(new.alias(c) if c == text else F.col("doc")[c].alias(c) for c in names))

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out rows. All texts, secrets and labels are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,42 @@ def test_lines_repeated_within_a_text_stay_once(spark):
     assert kept == {1: verse, 2: "", 3: verse + other, 4: "short."}
 
 
+def without_repeats(texts, least):
+    """What is left of texts, in order, without any run of lines of `least` characters that stands earlier."""
+    seen, out = set(), []
+    for text in texts:
+        lines, gone = re.findall(r"[^.,\n]*[.,\n]|[^.,\n]+$", text), set()
+        for i in range(len(lines)):
+            j = next((j for j in range(i + 1, len(lines) + 1) if len("".join(lines[i:j]).lstrip(" ")) >= least), None)
+            if j is not None:
+                run = re.sub("[.,]", "\n", "".join(lines[i:j]).lstrip(" ")).removesuffix("\n")
+                gone |= set(range(i, j)) if run in seen else set()
+                seen.add(run)
+        out.append("".join(x for i, x in enumerate(lines) if i not in gone))
+    return out
+
+
+def kept_lines(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return [r.text for r in line_dedup.drop_repeated_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_passages_of_stock_sentences_are_found(spark):
+    rng = random.Random(9)
+    stock = [sentence(rng, 20) for _ in range(4)]
+    alone = [sentence(rng) + s + sentence(rng) for s in stock]
+    first, second = (sentence(rng) + "".join(stock) + sentence(rng) for _ in range(2))
+    kept = kept_lines(spark, [*alone, first, second])
+    assert kept[:5] == [*alone, first] and not any(s.strip() in kept[5] for s in stock)
+
+
+def test_every_repeated_run_goes_and_nothing_else(spark):
+    rng = random.Random(10)
+    stock = ["".join(rng.choices("abé ", k=rng.choice((0, 1, 3, 20, 73, 74, 75, 149, 150, 151)))) + rng.choice(".,\n") for _ in range(12)]
+    texts = ["".join(rng.choices(stock, k=rng.randint(1, 12))) + rng.choice(("", "end", stock[0][:-1])) for _ in range(150)]
+    assert kept_lines(spark, texts) == without_repeats(texts, 150)
+
+
 def ids(text):
     return [*words.encoder(FILE).tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
