@@ -81,17 +81,17 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def language_model(docs: DataFrame) -> dict[str, list[float]]:
-    """Languages as domains, learned from a bounded sample of documents with a known language."""
+def mix_languages(docs: DataFrame) -> DataFrame:
+    """Mixes languages as domains, learned from a bounded sample of documents with a known language."""
     chosen = (docs.where("lang IS NOT NULL").select(F.col("doc_id").alias("k")).orderBy(F.xxhash64("k"), "k").limit(TRAINING_ROWS))
     sample = docs.join(F.broadcast(chosen), docs.doc_id == F.col("k"), "left_semi")
-    return mixing.domain_model(sample, "text", "lang")
+    return mixing.mix(docs, mixing.domain_model(sample, "text", "lang"), LANGUAGE_WEIGHTS,
+                      per_byte=mixing.tokens_per_byte(sample, tokenizer_file(), "text", "lang"))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that languages reach their target shares of the tokens."""
-    docs = table(spark, folder, "documents")
-    return mixing.mix(docs, language_model(docs), LANGUAGE_WEIGHTS).select("doc_id", "mix_rate", "mix_copies")
+    return mix_languages(table(spark, folder, "documents")).select("doc_id", "mix_rate", "mix_copies")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

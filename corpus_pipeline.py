@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import line_dedup, mixing, packing, queries, simhash_dedup, toxicity
+from cardwatch.llm import line_dedup, packing, queries, simhash_dedup, toxicity
 from cardwatch.llm.words import tokenizer_file
 from cardwatch.plans.workspace import fresh_folder
 
@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of languages that fall short of their share; each document is used at least once."""
-    mixed = mixing.mix(docs, queries.language_model(docs), queries.LANGUAGE_WEIGHTS)
-    copies = mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.greatest("mix_copies", F.lit(1)))).alias("mix_copy"))
+    copies = queries.mix_languages(docs).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.greatest("mix_copies", F.lit(1)))).alias("mix_copy"))
     return copies.select(*docs.columns)
 
 

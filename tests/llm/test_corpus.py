@@ -265,6 +265,19 @@ def test_mixing_reaches_target_shares(spark):
     assert total["x"] / (total["x"] + total["y"]) == pytest.approx(0.4, abs=0.03) and min(r.mix_copies for r in mixed) >= 1
 
 
+def test_mixing_counts_real_tokens(spark):
+    rng = random.Random(11)
+    speech = {"en": "because between government the which with through would people should".split(),
+              "de": "nicht werden zwischen für über können müssen während schließlich größer".split()}
+    rows = [(i, " ".join(rng.choices(speech[d], k=300)), d) for i, d in enumerate(["en", "de"] * 150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixed = mixing.mix(docs, mixing.domain_model(docs), {"en": 0.7, "de": 0.3}, per_byte=mixing.tokens_per_byte(docs, FILE)).collect()
+    total = Counter()
+    for r in mixed:
+        total[r.domain] += r.mix_copies * len(ids(r.text))
+    assert total["en"] / total.total() == pytest.approx(0.7, abs=0.02)
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = f"{data_root}/sf0.001"
