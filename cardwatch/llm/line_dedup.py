@@ -28,13 +28,17 @@ def _runs_from_each_line(text: str, min_chars: int) -> str:
 
 def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     """(row, runs) for rows with later copies: runs are (first line, line after the last), from 0, in order."""
-    runs = F.expr(f"""transform({_runs_from_each_line('text', min_chars)}, (run, i) -> struct(
-        xxhash64(run) AS key, i AS from, int(i + 1 + octet_length(run) - octet_length(replace(run, '\n', ''))) AS to))""")
-    places = docs.select("row", "order", F.explode(runs).alias("run")).select(
-        "run.key", F.struct("order", "row", "run.from", "run.to").alias("place")).repartition("key")
+    runs = docs.select("row", "order", F.expr(f"""sort_array(transform({_runs_from_each_line('text', min_chars)}, (run, i) -> struct(
+        xxhash64(run) AS key, i AS from, int(i + 1 + octet_length(run) - octet_length(replace(run, '\n', ''))) AS to)))""").alias("runs"))
+    # A run that stands further up in the same text goes in any case. It gets a key of its own, so that a line repeated
+    # very often does not fill one partition.
+    again = "i > 0 AND get(runs, i - 1).key = run.key"
+    places = runs.select(F.explode(F.expr(f"""transform(runs, (run, i) -> struct(
+        IF({again}, xxhash64(run.key, run.from, row), run.key) AS key,
+        struct(order, row, run.from AS from, run.to AS to, {again} AS again) AS place))""")).alias("p")).select("p.key", "p.place").repartition("key")
     # Both sides take the same columns, so that Spark hashes the texts and deals out the places once.
     first = places.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = places.join(first.hint("shuffle_hash"), "key").where("place > first")
+    later = places.join(first.hint("shuffle_hash"), "key", "left").where("place.again OR place > first")
     return later.groupBy("place.row").agg(F.sort_array(F.collect_set(F.struct("place.from", "place.to"))).alias("runs"))
 
 

@@ -134,6 +134,11 @@ def test_passages_of_stock_sentences_are_found(spark):
     assert kept[:5] == [*alone, first] and not any(s.strip() in kept[5] for s in stock)
 
 
+def test_passages_of_short_lines_are_found(spark):
+    words, numbers = ", ".join(f"w{i}" for i in range(50)) + ".", "\n".join(f"{i}.{i % 7}" for i in range(60)) + "\n"
+    assert kept_lines(spark, [words, numbers, "New text. " + words + "End.", numbers]) == [words, numbers, "New text.End.", ""]
+
+
 def test_every_repeated_run_goes_and_nothing_else(spark):
     rng = random.Random(10)
     stock = ["".join(rng.choices("abé ", k=rng.choice((0, 1, 3, 20, 73, 74, 75, 149, 150, 151)))) + rng.choice(".,\n") for _ in range(12)]
