@@ -474,8 +474,8 @@ def incremental_client_history(spark, data_dir, days=None):
 # ---------------------------------------------------------------------------------------------
 
 def legacy_compatible_report(spark, data_dir):
-    """The report as the legacy warehouse computed it, defects included, to reconcile against
-    during migration. It differs from `fraud_report` in how the dimensions were kept:
+    """The report as the legacy warehouse computed it after one first load, with some of its defects, to reconcile
+    against during migration. It differs from `fraud_report` in how the dimensions were kept:
 
     - terminals get a new version only when type, city and address all differ, and closing a
       version overwrites its attributes with its successor's, so history shows later values;
@@ -483,6 +483,11 @@ def legacy_compatible_report(spark, data_dir):
       at its latest change and earlier transactions find no owner;
     - transaction amounts keep only the first space-separated token.
     Feed files are admitted as the new warehouse admits them; the fraud rules are unchanged.
+
+    Defects that only show over repeated loads are left out, so hits of a month of daily loads differ: a terminal that
+    returned unchanged stayed deleted (here it reopens); later loads moved the end of all 'N' versions of a deleted
+    terminal; an empty extract reset the watermark, and the next load duplicated versions; cards, accounts and clients
+    gained a version with each day's changes.
     """
     feed = raw(spark, data_dir, "txn_feed")
     feed = feeds.admitted_rows(feed, raw(spark, data_dir, "landing_files"))
