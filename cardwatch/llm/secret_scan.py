@@ -20,7 +20,11 @@ PATTERNS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex"
 LONG_HEX = "[0-9a-f]{16,}"
 STRING, LEAST = "[A-Za-z0-9+/_=-]", 16
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-"
+#: Long words, and identifiers and paths made of words.
+WORDS = "^[+/_=-]*+(([A-Z]?[a-z]{3,}+|[A-Z]{3,}+(?![a-z]))[+/_=-]*+)++$"
 SIZE = len(ALPHABET) + 1  # place 0 stands for any other character
+#: The share of ordinary steps that go on to the next character, as placeholders like abcdef and 123456 do.
+IN_ORDER = 0.05
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
 
 
@@ -51,11 +55,12 @@ def pattern_spans(text: str) -> list[Column]:
 
 
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(value, random): the values of known patterns are random strings; strings too short to be secrets are ordinary."""
+    """(value, random): the values of known patterns are random strings; strings too short to be secrets are
+    ordinary, and so are longer ones that are made of words."""
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t"))
     values = rows.select(F.concat(*pattern_spans("t")).alias("s")).select(F.explode("s.value").alias("value"), F.lit(True).alias("random"))
-    short = F.filter(F.regexp_extract_all("t", F.lit(f"({STRING}+)"), 1), lambda s: F.char_length(s).between(5, LEAST - 1))
-    return values.unionByName(rows.select(F.explode(short).alias("value"), F.lit(False).alias("random")))
+    plain = F.filter(F.regexp_extract_all("t", F.lit(f"({STRING}{{5,}})"), 1), lambda s: (F.char_length(s) < LEAST) | s.rlike(WORDS))
+    return values.unionByName(rows.select(F.explode(plain).alias("value"), F.lit(False).alias("random")))
 
 
 def step_weights(samples: DataFrame, value: str = "value", random: str = "random") -> list[float]:
@@ -73,21 +78,21 @@ def step_weights(samples: DataFrame, value: str = "value", random: str = "random
         total = {k: sum(counts.get((k, a * SIZE + b), 0) for b in range(SIZE)) for k in (True, False)}
         for b in range(SIZE):
             p, q = ((counts.get((k, a * SIZE + b), 0) + 0.5) / (total[k] + 0.5 * SIZE) for k in (True, False))
-            out.append(math.log(p / q))
+            out.append(math.log(p / ((1 - IN_ORDER) * q + IN_ORDER * (b == a + 1))))
     return out
 
 
 def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.1, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """(doc_id, patterns, random) of every document: spans of the known patterns in the order of their places, and spans of
-    other strings with a digit that the model finds random by more than `threshold` a step.
+    other strings that the model finds random by more than `threshold` a step.
 
     Spans have start, stop, kind and value, in code points. A null text is empty and has none.
     """
     rows = (docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("t"))
             .select("doc_id", F.sort_array(F.concat(*pattern_spans("t"))).alias("patterns"),
                     spans("t", "random", len(PATTERNS), f"{STRING}{{{LEAST},}}", 0, LEAST).alias("strings")))
-    other = F.filter("strings", lambda s: s["value"].rlike("[0-9]") & ~F.exists(
+    other = F.filter("strings", lambda s: ~F.exists(
         "patterns", lambda p: (p["start"] < s["stop"]) & (s["start"] < p["stop"])))
     # One constant holds all weights, so that a step's weight is read by its place.
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")

@@ -249,6 +249,20 @@ def test_secrets(spark):
     assert row[1].patterns == [] == row[1].random
 
 
+def test_secrets_of_letters_only(spark):
+    """The keys are random strings made up for the test."""
+    rng = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    known = [(i, "token=" + "".join(rng.choices(letters + "0123456789", k=32))) for i in range(300)]
+    names = "customer request session handler internationalization responsibilities connection".split()
+    known += [(i, " ".join("_".join(rng.choices(names, k=3)) for _ in range(9))) for i in range(300, 400)]
+    weights = secret_scan.step_weights(secret_scan.labelled_strings(spark.createDataFrame(known, "doc_id long, text string")))
+    secret = "".join(rng.choices(letters, k=24))
+    text = f"internationalization {secret} customer_session_handler"
+    row = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), weights).first()
+    assert [s.value for s in row.random] == [secret]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(7)
     rows = [(sentence(rng, 40) + ("zzbad word" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(800)]
