@@ -81,7 +81,7 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
                 shared = [text_of(si) for si in sst.findall("m:si", ns)]
             root = ET.fromstring(z.read(target))
             out = []
-            for row in root.iter(f"{{{ns['m']}}}row"):
+            for row in list(root.iter(f"{{{ns['m']}}}row"))[header_rows:]:
                 values = [None] * len(spec)
                 for pos, cell in enumerate(row.findall("m:c", ns)):
                     ref = cell.get("r")
@@ -105,7 +105,7 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
                         val = dt.datetime(1899, 12, 30) + dt.timedelta(days=float(val))
                     values[i] = val
                 out.append(values)
-            return out[header_rows:]
+            return out
 
         for pdf in batches:
             rows = []
