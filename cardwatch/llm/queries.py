@@ -1,11 +1,14 @@
-"""Corpus jobs over a folder of tables (`documents.parquet`, `labels.parquet`): each takes (spark, folder) and returns a DataFrame."""
+"""Corpus jobs over a folder of tables (`documents.parquet`, `labels.parquet`, `benchmark.parquet`, `embeddings.parquet`): each takes (spark, folder) and returns a DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
+    importance,
     line_dedup,
     mixing,
     packing,
@@ -15,7 +18,9 @@ from cardwatch.llm import (
     suffix_dedup,
     token_files,
     toxicity,
+    vector_codes as vector_quantiser,
 )
+from cardwatch.llm.tables import saved
 from cardwatch.llm.words import tokenizer_file
 from cardwatch.plans.workspace import fresh_folder
 
@@ -127,3 +132,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_file(), END_ID, 4096)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as 16 codebook indexes, with its squared error and that of all vectors with its label."""
+    coded, books = vector_quantiser.encode(table(spark, folder, "embeddings"), keep=("vec_id", "label"))
+    coded = saved(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
