@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,8 @@ from cardwatch.plans import warehouse as W
 from cardwatch.plans.workspace import fresh_folder, shared_root
 from cardwatch.sources import feeds
 
+log = logging.getLogger(__name__)
+
 AS_OF = _dt.datetime(2025, 4, 1)
 RAW_TABLES = ["txn_feed", "terminal_feed", "blacklist_feed", "src_cards", "src_accounts", "src_clients"]
 
@@ -167,6 +170,26 @@ def load_transactions_scd1(spark, data_dir):
     return wh.table("transactions")
 
 
+def recover_late_batches(spark, data_dir, warehouse_root: str | None = None):
+    """Load the transaction files as they arrived, which skips late ones, then repair the table with these. Returns the rows
+    that the repair added or changed.
+
+    All files that are loaded in turn go into one run, which gives the same table as a run for each.
+    """
+    wh = W.Warehouse(spark, warehouse_root or fresh_folder(spark, "late-batches"))
+    listing, feed = raw(spark, data_dir, "landing_files"), raw(spark, data_dir, "txn_feed")
+    late = _materialise(feeds.late_files(listing, feeds.parse_transaction_feed(feed), "transactions"))
+    for name, date in sorted(tuple(r) for r in late.collect()):  # one row per late file
+        log.info("skipping %s: dated %s, not after the watermark", name, date)
+    run = wh.begin()
+    run.load_transactions(feed.join(late, "file_name", "left_anti"), listing)
+    run.commit()
+    run = wh.begin()
+    changed = run.repair_transactions(feed.join(late, "file_name", "left_semi"), listing)
+    run.commit()
+    return changed
+
+
 def load_passport_blacklist(spark, data_dir):
     wh, run = _fresh_run(spark, "load-blacklist")
     run.load_blacklist(raw(spark, data_dir, "blacklist_feed"))

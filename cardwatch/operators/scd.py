@@ -40,13 +40,17 @@ def resolve_batch(batch: DataFrame, key: str, attrs: Sequence[str], date_col: st
 
 def scd1_upsert(target: DataFrame | None, batch: DataFrame, key: str, attrs: Sequence[str],
                 date_col: str = "file_date") -> DataFrame:
-    """Type-1 upsert with batch-date audit columns.
+    """Type-1 upsert with batch-date audit columns; see `merge_resolved`."""
+    return merge_resolved(target, resolve_batch(batch, key, attrs, date_col), key, attrs)
 
-    A key in the batch takes all attributes from its latest batch row, an incoming NULL included.
-    `create_dt` is the first batch date that carried the key and never changes; `update_dt` is the
-    last batch date if the key was seen on two or more dates, else NULL.
+
+def merge_resolved(target: DataFrame | None, new: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Merge a resolved batch into a type-1 table, whatever the order in which batches arrive.
+
+    A key takes all attributes from its latest batch date, a NULL of that date included, so a late batch with older values
+    changes none of them. `create_dt` is the first batch date that carried the key; `update_dt` is the last one if the key was
+    seen on two or more dates, else NULL. Merging a batch again changes nothing.
     """
-    new = resolve_batch(batch, key, attrs, date_col)
     fresh = new.select(
         key, *attrs,
         F.col("_first").alias("create_dt"),
@@ -54,20 +58,27 @@ def scd1_upsert(target: DataFrame | None, batch: DataFrame, key: str, attrs: Seq
     )
     if target is None:
         return fresh
-    t = target.select(key, *attrs, "create_dt", "update_dt").alias("t")
-    n = new.alias("n")
-    joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "full_outer")
-    in_batch = F.col(f"n.{key}").isNotNull()
-    in_target = F.col(f"t.{key}").isNotNull()
-    return joined.select(
-        F.coalesce(F.col(f"n.{key}"), F.col(f"t.{key}")).alias(key),
-        *[F.when(in_batch, F.col(f"n.{a}")).otherwise(F.col(f"t.{a}")).alias(a) for a in attrs],
-        F.when(in_target, F.col("t.create_dt")).otherwise(F.col("n._first")).alias("create_dt"),
-        F.when(in_batch & in_target, F.col("n._last"))
-        .when(in_batch, F.when(F.col("n._first") != F.col("n._last"), F.col("n._last")))
-        .otherwise(F.col("t.update_dt"))
-        .alias("update_dt"),
-    )
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(key), F.col("create_dt").alias("first"),
+                           F.struct(F.coalesce("update_dt", "create_dt").alias("date"), *attrs).alias("row"))
+
+    t, n = dated(target).alias("t"), dated(fresh).alias("n")
+    first, row = F.least("t.first", "n.first"), F.greatest("t.row", "n.row")  # NULL only if both are
+    return (t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "full_outer")
+            .select(F.coalesce(f"n.{key}", f"t.{key}").alias(key), first.alias("create_dt"), row.alias("row"))
+            .select(key, *[F.col(f"row.{a}").alias(a) for a in attrs], "create_dt",
+                    F.when(F.col("row.date") != F.col("create_dt"), F.col("row.date")).alias("update_dt")))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows of `after` that `before` lacks or has with another value in any column (two NULLs are equal), with `action`
+    'inserted' or 'updated'. Keys are unique in both."""
+    others = [c for c in after.columns if c != key]
+    old = before.select(F.col(key).alias("_key"), F.struct(*others).alias("_old"))
+    joined = after.join(old, F.col(key) == F.col("_key"), "left")
+    return joined.where(~F.struct(*others).eqNullSafe(F.col("_old"))).select(
+        key, F.when(F.col("_key").isNull(), "inserted").otherwise("updated").alias("action"), *others)
 
 
 def insert_or_touch(target: DataFrame | None, batch: DataFrame, key: str, attrs: Sequence[str],

@@ -4,6 +4,7 @@ Layout under one root folder (a shared, cluster-visible path):
 
     tables/<table>/run=<n>-<id>/     new state of a table written by an attempt at run n
     extracts/<source>/run=<n>-<id>/  the landed source extract that it loaded
+    resolved/transactions/run=<n>-…/ the batch with one row per key, as it was merged
     staging/transactions/batch_day=  one partition per staged transaction batch date
     quarantine/transactions/file_name=  rejected feed lines, one partition per file
     commits/run=<n>/                 the commit record of run n: watermarks and table locations
@@ -267,6 +268,15 @@ class Run:
         self._log_skipped("transactions", raw)
         checked = feeds.check_transaction_feed(raw).where(
             F.col("file_date").isNull() | (F.col("file_date") > C.ts(wm)))
+        batch, days = self._stage_lines(checked)
+        if not days:
+            return self._current("transactions")
+        out = self._upsert_transactions(batch)
+        self.watermarks["transactions"] = max(days)
+        return out
+
+    def _stage_lines(self, checked: DataFrame) -> tuple[DataFrame, list[_dt.datetime]]:
+        """Write checked lines to staging or quarantine; returns the staged rows and their batch dates, oldest first."""
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = feeds.valid_lines(checked)
@@ -280,12 +290,7 @@ class Run:
             self.wh._written("quarantine:transactions", qpath)
         finally:
             checked.unpersist()
-        if not days:
-            return self._current("transactions")
-        batch = staged.where(F.col("batch_day").isin(*(f"{d:%Y-%m-%d}" for d in days))).select(*feeds.TXN_COLUMNS)
-        out = self._upsert_transactions(batch)
-        self.watermarks["transactions"] = max(days)
-        return out
+        return staged.where(F.col("batch_day").isin(*(f"{d:%Y-%m-%d}" for d in days))).select(*feeds.TXN_COLUMNS), days
 
     def _log_skipped(self, feed: str, raw: DataFrame) -> None:
         """Log the batches that are not after the watermark, found from file names alone."""
@@ -301,24 +306,29 @@ class Run:
 
         The table is kept as one folder per first-load day (`create_day`). Keys of the batch that are
         already in the table name the days to rewrite; new keys start new days. Every other day keeps
-        its folder, so a daily run writes the new day plus the few days its corrections touch.
+        its folder, so a daily run writes the new day plus the few days its corrections touch. The batch is reduced
+        to one row per key once, and that is written.
         """
         parts = dict(self.parts.get("transactions", {}))
-        keys = scd.resolve_batch(batch, "trans_id", TXN_ATTRS, "file_date")
+        resolved = self.wh.write_parquet(scd.resolve_batch(batch, "trans_id", TXN_ATTRS, "file_date"),
+                                         f"{self.wh.root}/resolved/transactions/{self.folder}-{uuid.uuid4().hex[:8]}", "resolved:transactions")
         target = None
         if parts:
             current = read_parts(self.spark, parts.values(), TXN_TABLE_SCHEMA)
             # Any stored row matching a batch key has an id at least the batch's smallest id. Ids grow
             # with time, so this implied filter lets Parquet statistics skip all older row groups.
-            lowest = keys.agg(F.min("trans_id")).first()[0]
+            lowest, earliest, latest = resolved.agg(F.min("trans_id"), F.min("_first"), F.max("_first")).first()
             hit = (current.select("trans_id", "create_dt").where(F.col("trans_id") >= F.lit(lowest))
-                   .join(keys.select("trans_id"), "trans_id", "left_semi"))
+                   .join(resolved.select("trans_id"), "trans_id", "left_semi"))
             # One row per touched day: bounded by days, not rows.
-            touched = [r[0] for r in hit.select(F.date_format("create_dt", "yyyy-MM-dd")).distinct().collect()]
+            touched = {r[0] for r in hit.select(F.date_format("create_dt", "yyyy-MM-dd")).distinct().collect()}
+            # A late batch also adds rows to days that are there already.
+            touched |= {d for d in parts if earliest and f"{earliest:%Y-%m-%d}" <= d <= f"{latest:%Y-%m-%d}"}
             if touched:
-                target = read_parts(self.spark, [parts[d] for d in touched], TXN_TABLE_SCHEMA)
-        new = scd.scd1_upsert(target, batch, "trans_id", TXN_ATTRS).select(*TXN_TABLE_SCHEMA.fieldNames())
-        path = f"{self.wh.root}/tables/transactions/{self.folder}"
+                # A late batch can move the first day of all rows of a day, which is then gone.
+                target = read_parts(self.spark, [parts.pop(d) for d in sorted(touched)], TXN_TABLE_SCHEMA)
+        new = scd.merge_resolved(target, resolved, "trans_id", TXN_ATTRS).select(*TXN_TABLE_SCHEMA.fieldNames())
+        path = f"{self.wh.root}/tables/transactions/{self.folder}-{uuid.uuid4().hex[:8]}"
         (by_day(new, "create_day", "create_dt")
          .write.mode("overwrite").partitionBy("create_day").parquet(path))
         self.wh._written("table:transactions", path)
@@ -327,6 +337,23 @@ class Run:
         self.parts["transactions"] = parts
         return read_parts(self.spark, parts.values(), TXN_TABLE_SCHEMA)
 
+    def repair_transactions(self, raw: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+        """Merge the transaction files that came late and were skipped, and return the rows that this added or changed.
+
+        Each row keeps the values of its latest file date, and its audit dates become those of a load in date order. The
+        watermark stays. Every row of the result is as repaired, with `action` 'inserted' or 'updated'; repairing again
+        returns none. Lines that fail validation are quarantined as in a load.
+        """
+        before = self._current("transactions")
+        batch, days = self._stage_lines(feeds.check_transaction_feed(feeds.admitted_rows(raw, listing)))
+        for day in days:
+            log.info("repairing with the late transactions batch %s", day)
+        if not days:
+            return before.select("trans_id", F.lit("updated").alias("action"), *TXN_TABLE_SCHEMA.fieldNames()[1:]).where("false")
+        after = self._upsert_transactions(batch)
+        ids = batch.select("trans_id").distinct()
+        return scd.changed_rows(before.join(ids, "trans_id", "left_semi"), after.join(ids, "trans_id", "left_semi"), "trans_id")
+
     # -- blacklist: insert or touch ----------------------------------------------------------------
     def load_blacklist(self, raw: DataFrame, listing: DataFrame | None = None) -> DataFrame | None:
         raw = feeds.admitted_rows(raw, listing)

@@ -7,7 +7,7 @@ or a keyed aggregate with map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import columns as C
@@ -105,6 +105,19 @@ def admitted_rows(feed_rows: DataFrame, listing: DataFrame | None) -> DataFrame:
     return feed_rows.join(ok, "file_name", "left_semi")
 
 
+def late_files(listing: DataFrame, loadable: DataFrame, feed: str) -> DataFrame:
+    """(file_name, file_date) of a feed's admitted files that a load skips when files are taken as they arrive.
+
+    Files arrive by `modified_at`, then name. A file is skipped unless it is dated after every file before it that has a
+    valid row; `loadable` names these (file_date). The listing has one row per file, so one task orders it.
+    """
+    files = classify_landing_files(listing).where(F.col("admitted") & (F.col("feed") == feed)).select("file_name", "file_date")
+    files = files.join(listing.select("file_name", "modified_at"), "file_name").join(
+        loadable.select(F.col("file_date").alias("_date")).distinct(), F.col("file_date") == F.col("_date"), "left")
+    before = Window.orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    return files.withColumn("_mark", F.max("_date").over(before)).where("file_date <= _mark").select("file_name", "file_date")
+
+
 def feed_batches(txn_raw: DataFrame, terminal_raw: DataFrame, blacklist_raw: DataFrame) -> DataFrame:
     """Distinct (feed, file_date) batches named by the three feeds' rows; undated names are ignored."""
     parts = []
