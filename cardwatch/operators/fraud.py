@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import columns as C
 from cardwatch.operators import temporal
+from cardwatch.operators.graph import connected_components
 
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt"]
 ALL_RULES = ("1", "2", "3", "4")
@@ -69,7 +70,7 @@ def fraud_hits(tx: DataFrame, terminals: DataFrame | None, cards: DataFrame, acc
     # A row's identity, so that only rule 1 collapses repeats: the transaction and its version chain.
     identity = F.struct("trans_id", "card_key", "card_from", "acct_from", "client_from")
     return e.select(F.explode(codes).alias("event_type"), "trans_date", "passport_num", "fio", "phone",
-                    identity.alias("_row"))
+                    identity.alias("_row"), "trans_id", "client_id", "oper_result", "amt")
 
 
 def fraud_report(tx: DataFrame, terminals: DataFrame | None, cards: DataFrame, accounts: DataFrame,
@@ -88,3 +89,70 @@ def fraud_report(tx: DataFrame, terminals: DataFrame | None, cards: DataFrame, a
     return out.select(
         F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone",
         "event_type", C.ts(as_of).alias("report_dt"))
+
+
+def client_cases(hits: DataFrame, current_clients: DataFrame) -> DataFrame:
+    """One case per client with a hit: its current details, distinct transactions per rule, and the money that went through.
+
+    `hits` comes from `fraud_hits`. The rules that a transaction breaks are folded into one mask first, so that every
+    transaction counts once.
+    """
+    broken = F.bit_or(F.expr("shiftleft(1, int(event_type))"))
+    per_tx = hits.groupBy("client_id", "trans_id").agg(
+        broken.alias("rules"), F.max("trans_date").alias("at"), F.max(F.when(F.col("oper_result") == "SUCCESS", F.col("amt"))).alias("paid"))
+    counts = [F.count_if(F.getbit("rules", F.lit(int(rule))) == 1).alias(name)
+              for rule, name in (("1", "bad_passport"), ("2", "expired_account"), ("3", "city_hop"), ("4", "reject_run"))]
+    cases = per_tx.groupBy("client_id").agg(
+        *counts, F.count("*").alias("transactions"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+        F.min("at").alias("first_event"), F.max("at").alias("last_event"))
+    return current_clients.select("client_id", "fio", "passport_num", "phone").join(cases, "client_id")
+
+
+def report_changes(reports: DataFrame, days: Sequence[_dt.datetime]) -> DataFrame:
+    """Rows added to and removed from each day's report since the one before, with their number of copies.
+
+    `days` are the report days in `reports`, days with an empty report included. Everything is new on the first. Each
+    report's counts are taken off the next one's, which needs one grouping and no join.
+    """
+    what = [c for c in REPORT_COLUMNS if c != "report_dt"]
+    days = sorted(days)
+    counts = reports.groupBy("report_dt", *what).agg(F.count("*").alias("n"))
+    following = reports.sparkSession.createDataFrame(list(zip(days, days[1:])), "report_dt timestamp_ntz, next timestamp_ntz")
+    gone = counts.join(F.broadcast(following), "report_dt").select(F.col("next").alias("report_dt"), *what, (-F.col("n")).alias("n"))
+    change = counts.unionByName(gone).groupBy("report_dt", *what).agg(F.sum("n").alias("n")).where("n != 0")
+    return change.select("report_dt", *what, F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
+
+
+def exposed_cards(tx: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per terminal, how many cards were used there, and how many of them before their first suspicious transaction.
+
+    `hits` are suspicious transactions (card_num, trans_date). Transactions without a card or terminal are left out.
+    """
+    fraud = hits.groupBy(F.col("card_num").alias("_card")).agg(F.min("trans_date").alias("_starts"))
+    used = (tx.where(F.col("card_num").isNotNull() & F.col("terminal").isNotNull())
+            .groupBy("terminal", "card_num").agg(F.min("trans_date").alias("first")))
+    out = used.join(fraud, F.col("card_num") == F.col("_card"), "left").groupBy("terminal").agg(
+        F.count("*").alias("cards"), F.count_if(F.col("first") < F.col("_starts")).alias("exposed_cards"))
+    return out.withColumn("share", F.col("exposed_cards") / F.col("cards"))
+
+
+def linked_clients(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """(client_id, group_id, group_size) of clients tied together, directly or by others, by a phone, passport, account or card.
+
+    The tables are source rows, old and new. Each shared value is a node of its own that its clients hang on, so a phone of many
+    clients makes as many edges, not all their pairs. Blank values tie nobody. group_id is the group's smallest client.
+    """
+    def edges(rows: DataFrame, one: Column, kind: str, value: str) -> DataFrame:
+        return rows.where(F.trim(value) != "").select(one.alias("a"), F.concat(F.lit(f"{kind} "), value).alias("b"))
+
+    # Clients sort before all values, so that the smallest node of a group is a client.
+    of_client, of_account = F.concat(F.lit("- "), "client_id"), F.concat(F.lit("account "), "account")
+    owners = accounts.select(F.col("client").alias("client_id"), "account").where(F.trim("account") != "")
+    # An account without a client ties no cards together.
+    known = cards.select(F.trim("card_num").alias("card_num"), "account").join(owners.select("account").distinct(), "account", "left_semi")
+    ties = (edges(clients, of_client, "phone", "phone").unionByName(edges(clients, of_client, "passport", "passport_num"))
+            .unionByName(edges(owners, of_client, "account", "account")).unionByName(edges(known, of_account, "card", "card_num")))
+    members = connected_components(ties).where("node LIKE '- %'").select(
+        F.expr("substr(node, 3)").alias("client_id"), F.expr("substr(component, 3)").alias("group_id"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    return members.join(sizes, "group_id").select("client_id", "group_id", "group_size")

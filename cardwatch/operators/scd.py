@@ -158,6 +158,18 @@ def scd2_from_changes(hist: DataFrame | None, changes: DataFrame, key: str, attr
     return _merge_touched(hist, events, key, attrs)
 
 
+def close_missing(hist: DataFrame, present: DataFrame, key: str, attrs: Sequence[str], at) -> DataFrame:
+    """Close the keys of a type-2 history that its source no longer holds: `present` lists those that it still has at `at`.
+
+    An open version of another key ends one second earlier, and a 'Y' version with the same attributes follows. Keys closed
+    before stay as they are, so the same list can be applied again.
+    """
+    gone = (hist.where((F.col("effective_to") == C.open_end()) & (F.col("deleted_flg") == "N"))
+            .join(present.select(key).distinct(), key, "left_anti"))
+    events = gone.select(key, *attrs, C.ts(at).alias("effective_from"), F.lit("Y").alias("deleted_flg"))
+    return _merge_touched(hist, events, key, attrs)
+
+
 def snapshot_calendar(dates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """Distinct snapshot dates with their previous and next snapshot date.
 

@@ -208,3 +208,25 @@ def reject_run_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans
             prev = cur
     drop = [f"_rr{k}_{c}" for k in range(1, rejects + 1) for c in cols]
     return nb.withColumn(flag, F.coalesce(cond, F.lit(False))).drop(*drop)
+
+
+# ---------------------------------------------------------------------------------------------
+# Sliding counts, skew-safe
+# ---------------------------------------------------------------------------------------------
+
+def sliding_count(df: DataFrame, key: str, time_col: str, seconds: int = 3600, name: str = "n") -> DataFrame:
+    """(key, `time_col`, `name`) for every second in which a key occurs: its rows in that second and in the `seconds` - 1
+    before it. Rows with a NULL key or time are left out.
+
+    Rows are first counted per second, so that a busy key weighs no more than its seconds. Time is cut into buckets of
+    `seconds`; each starts with the total of the one before and takes off what leaves the window, second by second. So no
+    group has more than two rows per second, however long a key is in use.
+    """
+    per_second = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).groupBy(key, time_col).agg(F.count("*").alias("_c"))
+                  .withColumn("_e", C.epoch_seconds(time_col)).withColumn("_b", F.floor(F.col("_e") / F.lit(seconds)).cast("long")))
+    come = per_second.select(key, "_b", "_e", "_c", time_col)
+    leave = per_second.select(key, (F.col("_b") + 1).alias("_b"), (F.col("_e") + seconds).alias("_e"), (-F.col("_c")).alias("_c"))
+    carried = per_second.groupBy(key, (F.col("_b") + 1).alias("_b")).agg(F.sum("_c").alias("_c")).withColumn("_e", F.col("_b") * seconds)
+    changes = come.unionByName(leave, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    so_far = Window.partitionBy(key, "_b").orderBy("_e").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.withColumn(name, F.sum("_c").over(so_far)).where(F.col(time_col).isNotNull()).select(key, time_col, name)

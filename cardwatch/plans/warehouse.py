@@ -4,6 +4,7 @@ Layout under one root folder (a shared, cluster-visible path):
 
     tables/<table>/run=<n>-<id>/     new state of a table written by an attempt at run n
     extracts/<source>/run=<n>-<id>/  the landed source extract that it loaded
+    landed/<feed>/run=<n>-<id>/      rows of the files of a drop folder, as delivered
     resolved/transactions/run=<n>-…/ the batch with one row per key, as it was merged
     staging/transactions/batch_day=  one partition per staged transaction batch date
     quarantine/transactions/file_name=  rejected feed lines, one partition per file
@@ -157,6 +158,12 @@ class Warehouse:
                 out.append(jvm.org.apache.hadoop.fs.Path(name).getName()[len(prefix):])
         return sorted(_unescape(v) for v in out)
 
+    def list_files(self, folder: str) -> list[str]:
+        """Names of all files in a folder, hidden ones included."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in fs.listStatus(path) if f.isFile())
+
     def table(self, name: str, commit: Commit | None = None) -> DataFrame | None:
         commit = commit or self.commit_state()
         if name in commit.parts:
@@ -237,8 +244,8 @@ class Run:
         table = self._table(name)
         return self.spark.createDataFrame([], table_schema(name)) if table is None else table
 
-    def _write_table(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.wh.root}/tables/{name}/{self.folder}"
+    def _write_table(self, name: str, df: DataFrame, step: str = "load") -> DataFrame:
+        path = f"{self.wh.root}/tables/{name}/{self.folder}-{step}"  # a later step of the run reads an earlier one's
         out = self.wh.write_parquet(df, path, f"table:{name}")
         self.locations[name] = path
         return out
@@ -398,6 +405,12 @@ class Run:
         self.watermarks[name] = max(top, wm)
         return out
 
+    def close_deleted(self, name: str, present: DataFrame, at: _dt.datetime) -> DataFrame:
+        """Close the history of a source table's keys that are not in `present`, its key list at time `at`."""
+        key, attrs, table = SOURCES[name]
+        return self._write_table(table, scd.close_missing(self._current(table), present, key, attrs, at).select(key, *attrs, *scd.VERSION_COLUMNS),
+                                 "deletes")
+
     # -- commit ------------------------------------------------------------------------------------
     def commit(self) -> Commit:
         """Write the commit record last: from here on readers see this run's tables and watermarks."""

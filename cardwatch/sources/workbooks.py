@@ -24,15 +24,16 @@ TERMINAL_COLUMNS = [("terminal_id", "string"), ("terminal_type", "string"), ("te
 
 
 def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[tuple[str, str]],
-                header_rows: int = 1, name: str = r"\.xlsx$") -> DataFrame:
+                header_rows: int = 1, feed: str | None = None) -> DataFrame:
     """One row per data row of sheet `sheet` in every workbook of `folder`, plus `file_name`.
 
     `columns` gives (name, kind) by position, kind 'string' or 'date'; empty cells are NULL and
-    `header_rows` leading rows are skipped. Only files whose name matches `name` are read, and one that can't be
-    read, or lacks the sheet, fails the job with its path: a damaged delivery must not pass for an empty one.
+    `header_rows` leading rows are skipped. With a `feed`, only files with its name and a real date are read. One that
+    can't be read, or lacks the sheet, fails the job with its path: a damaged delivery must not pass for an empty one.
     """
-    files = (spark.read.format("binaryFile").load(folder).select("path", "content")
-             .where(F.regexp_extract("path", "[^/]*$", 0).rlike(name)))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{feed or ''}*.xlsx").load(folder).select("path", "content")
+    if feed:
+        files = files.where(C.parse_file_date(F.regexp_extract("path", "[^/]*$", 0), feed).isNotNull())
     fields = [T.StructField(name, T.TimestampNTZType() if kind == "date" else T.StringType()) for name, kind in columns]
     schema = T.StructType(fields + [T.StructField("file_name", T.StringType())])
     spec = list(columns)
@@ -128,11 +129,11 @@ def read_sheets(spark: SparkSession, folder: str, sheet: str, columns: Sequence[
     return files.mapInPandas(decode, schema)
 
 
-def read_blacklist_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def read_blacklist_workbooks(spark: SparkSession, folder: str, header_rows: int = 1) -> DataFrame:
     """Rows of the 'blacklist' sheets: entry date and passport."""
-    return read_sheets(spark, folder, "blacklist", BLACKLIST_COLUMNS, name=C.FEED_FILE_PATTERNS["passport_blacklist"])
+    return read_sheets(spark, folder, "blacklist", BLACKLIST_COLUMNS, header_rows, "passport_blacklist")
 
 
-def read_terminal_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def read_terminal_workbooks(spark: SparkSession, folder: str, header_rows: int = 1) -> DataFrame:
     """Rows of the 'terminals' sheets: id, type, city and address."""
-    return read_sheets(spark, folder, "terminals", TERMINAL_COLUMNS, name=C.FEED_FILE_PATTERNS["terminals"])
+    return read_sheets(spark, folder, "terminals", TERMINAL_COLUMNS, header_rows, "terminals")

@@ -130,4 +130,25 @@ tx_city AS (
     SELECT t.*, h.terminal_city, h.deleted_flg
     FROM transactions t LEFT JOIN terminals_hist h
       ON h.terminal_id = t.terminal AND t.trans_date BETWEEN h.effective_from AND h.effective_to
+),
+city_hops AS (
+    SELECT a.trans_id, a.card_num, a.trans_date FROM tx_city a
+    WHERE a.terminal_city IS NOT NULL AND EXISTS (
+        SELECT 1 FROM tx_city b
+        WHERE b.card_num = a.card_num AND b.terminal_city <> a.terminal_city
+          AND abs(epoch(b.trans_date) - epoch(a.trans_date)) < 3600)
+),
+reject_runs AS (
+    SELECT trans_id, card_num, trans_date FROM (
+        SELECT trans_id, card_num, trans_date, list(oper_result) OVER w AS results, first(trans_date) OVER w AS began
+        FROM transactions WHERE card_num IS NOT NULL
+        WINDOW w AS (PARTITION BY card_num ORDER BY trans_date, trans_id ROWS 3 PRECEDING))
+    WHERE results = ['REJECT', 'REJECT', 'REJECT', 'SUCCESS'] AND epoch(trans_date) - epoch(began) < 1200
+),
+hits AS (
+    SELECT e.*, 1 AS rule FROM enriched e
+    WHERE trans_date > passport_valid_to OR passport_num IN (SELECT passport_num FROM passport_blacklist)
+    UNION ALL SELECT e.*, 2 FROM enriched e WHERE trans_date > valid_to
+    UNION ALL SELECT e.*, 3 FROM enriched e WHERE trans_id IN (SELECT trans_id FROM city_hops)
+    UNION ALL SELECT e.*, 4 FROM enriched e WHERE trans_id IN (SELECT trans_id FROM reject_runs)
 )

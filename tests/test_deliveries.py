@@ -51,6 +51,24 @@ def test_a_quote_is_ordinary_text_in_transaction_files(spark, tmp_path):
     assert tuple(row) == ("1", '"2', "3", "4", "5", "6", "7", "transactions_01032025.txt")
 
 
+def test_lines_above_the_data_are_skipped_once_per_file(spark, tmp_path):
+    above = "a;b;c;d;e;f;g\n"
+    for d in (1, 2, 3):
+        body = "".join(f"{d}-{i};2;;4;5;6;7\n" for i in range(3000 * (d - 1)))
+        (tmp_path / f"transactions_{d:02d}032025.txt").write_text(above * 2 + body.replace(f"{d}-7;", "a;") + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # each file is read in several parts
+    try:
+        found = text_files.read_transaction_files(spark, str(tmp_path), header_rows=2)
+        assert found.rdd.getNumPartitions() > 3
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.file_name[13:15], r.transaction_id) for r in rows) == sorted(
+        (f"{d:02d}", "a" if i == 7 else f"{d}-{i}") for d in (2, 3) for i in range(3000 * (d - 1)))
+    assert {tuple(r)[1:7] for r in rows} == {("2", None, "4", "5", "6", "7")}
+
+
 def test_a_damaged_workbook_fails_with_its_name(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "whole.zip", "w") as z:
         z.writestr("xl/workbook.xml", "<workbook/>" * 50)
