@@ -11,12 +11,11 @@ run per key (a key's versions are few), and keys a batch does not touch pass thr
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwatch.functions import columns as C
 
@@ -125,7 +124,7 @@ def close_versions(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumn("effective_to", F.coalesce(C.just_before(nxt), C.open_end()))
 
 
-def _merge_touched(hist: DataFrame | None, events: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+def merge_events(hist: DataFrame | None, events: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
     """Union new version starts with the touched keys' history, keep one row per (key, effective_from)
     (greatest on attributes, NULLs lowest) and recompute the version ends. Untouched keys pass through."""
     cols = [key, *attrs, "effective_from", "deleted_flg"]
@@ -155,7 +154,7 @@ def scd2_from_changes(hist: DataFrame | None, changes: DataFrame, key: str, attr
     that time, whether or not anything changed, and closes the key's previous version one second
     earlier. Exact repeats and re-applied rows change nothing."""
     events = changes.select(key, *attrs, F.col(change_col).alias("effective_from"), F.lit("N").alias("deleted_flg"))
-    return _merge_touched(hist, events, key, attrs)
+    return merge_events(hist, events, key, attrs)
 
 
 def close_missing(hist: DataFrame, present: DataFrame, key: str, attrs: Sequence[str], at) -> DataFrame:
@@ -167,7 +166,7 @@ def close_missing(hist: DataFrame, present: DataFrame, key: str, attrs: Sequence
     gone = (hist.where((F.col("effective_to") == C.open_end()) & (F.col("deleted_flg") == "N"))
             .join(present.select(key).distinct(), key, "left_anti"))
     events = gone.select(key, *attrs, C.ts(at).alias("effective_from"), F.lit("Y").alias("deleted_flg"))
-    return _merge_touched(hist, events, key, attrs)
+    return merge_events(hist, events, key, attrs)
 
 
 def snapshot_calendar(dates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
@@ -215,11 +214,18 @@ def snapshot_events(hist: DataFrame | None, snapshots: DataFrame, key: str, attr
     differs = F.lit(False)
     for a in attrs:
         differs = differs | ~F.col(a).eqNullSafe(F.col(f"_prev_{a}"))
-    opens = rows.where(~F.col("_seed") & (absent_before | differs)).select(
-        key, *attrs, F.col("snapshot_date").alias("effective_from"), F.lit("N").alias("deleted_flg"))
-    leaves = rows.where(F.col("_next_date").isNotNull() & (F.col("_next_seen").isNull() | (F.col("_next_seen") != F.col("_next_date"))))
-    tombs = leaves.select(key, *attrs, F.col("_next_date").alias("effective_from"), F.lit("Y").alias("deleted_flg"))
-    return opens.unionByName(tombs)
+    opens = F.when(~F.col("_seed") & (absent_before | differs), _start("snapshot_date", "N"))
+    # Both kinds come out of one pass over the rows.
+    return rows.select(key, *attrs, F.inline(F.array_compact(F.array(opens, F.when(_leaves(), _start("_next_date", "Y"))))))
+
+
+def _start(at: str, flag: str) -> Column:
+    return F.struct(F.col(at).alias("effective_from"), F.lit(flag).alias("deleted_flg"))
+
+
+def _leaves() -> Column:
+    """The key is missing from the snapshot after this one."""
+    return F.col("_next_date").isNotNull() & (F.col("_next_seen").isNull() | (F.col("_next_seen") != F.col("_next_date")))
 
 
 def scd2_from_snapshots(hist: DataFrame | None, snapshots: DataFrame, key: str, attrs: Sequence[str],
@@ -231,57 +237,40 @@ def scd2_from_snapshots(hist: DataFrame | None, snapshots: DataFrame, key: str,
     keeps the strict test: a key present in consecutive snapshots opens a version only when every
     attribute differs from its current version, a NULL on either side counting as equal.
     """
-    if mode == "any":
-        events = snapshot_events(hist, snapshots, key, attrs, last_applied)
-    elif mode == "all":
-        events = _all_differ_events(hist, snapshots, key, attrs, last_applied)
-    else:
+    return merge_events(hist, snapshot_changes(hist, snapshots, key, attrs, last_applied, mode), key, attrs)
+
+
+def snapshot_changes(hist: DataFrame | None, snapshots: DataFrame, key: str, attrs: Sequence[str], last_applied=None,
+                     mode: str = "any") -> DataFrame:
+    """The version starts that `scd2_from_snapshots` merges into the history."""
+    events = {"any": snapshot_events, "all": _all_differ_events}.get(mode)
+    if events is None:
         raise ValueError(f"unknown change test {mode!r}")
-    return _merge_touched(hist, events, key, attrs)
+    return events(hist, snapshots, key, attrs, last_applied)
 
 
 def _all_differ_events(hist, snapshots, key, attrs, last_applied) -> DataFrame:
-    """Under the strict test a key's next version depends on its current version, not on the previous
-    snapshot, so the decision is a short per-key scan. Each group holds one row per snapshot date the
-    key appears in, so its size is bounded by the number of snapshot files, not by data volume."""
-    rows = _snapshot_rows(hist, snapshots, key, attrs, last_applied).select(
-        key, *attrs, "snapshot_date", "_seed", "_prev_seen", "_prev_date", "_next_seen", "_next_date")
-    out_schema = T.StructType(
-        [T.StructField(key, T.StringType())]
-        + [T.StructField(a, T.StringType()) for a in attrs]
-        + [T.StructField("effective_from", T.TimestampNTZType()), T.StructField("deleted_flg", T.StringType())]
-    )
-    attr_list = list(attrs)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained, so that Python workers need nothing but pandas.
-        def _present(v) -> bool:
-            return v is not None and not (isinstance(v, float) and pd.isna(v))
-
-        pdf = pdf.sort_values("snapshot_date")
-        out = []
-        current = None
-        for row in pdf.to_dict("records"):
-            values = [row[a] for a in attr_list]
-            if row["_seed"]:
-                current = values
-            else:
-                prev_date = row["_prev_date"]
-                prev_seen = row["_prev_seen"]
-                consecutive = (current is not None and not pd.isna(prev_seen) and not pd.isna(prev_date)
-                               and prev_seen == prev_date)
-                if not consecutive:
-                    current = values
-                    out.append([row[key], *values, row["snapshot_date"], "N"])
-                elif all(_present(v) and _present(c) and v != c for v, c in zip(values, current)):
-                    current = values
-                    out.append([row[key], *values, row["snapshot_date"], "N"])
-            nd, ns = row["_next_date"], row["_next_seen"]
-            if not pd.isna(nd) and (pd.isna(ns) or ns != nd):
-                out.append([row[key], *current, nd, "Y"])
-        return pd.DataFrame(out, columns=[key, *attr_list, "effective_from", "deleted_flg"])
-
-    return rows.groupBy(key).applyInPandas(scan, out_schema)
+    """Under the strict test a key's next version depends on its current version, not on the previous snapshot, so its
+    sightings are folded in order. A key has one sighting per snapshot file at most, which bounds the arrays."""
+    rows = _snapshot_rows(hist, snapshots, key, attrs, last_applied)
+    seen = F.struct("snapshot_date", F.struct(*attrs).alias("now"), "_seed", _leaves().alias("leaves"), "_next_date",
+                    F.coalesce(F.col("_prev_seen") == F.col("_prev_date"), F.lit(False)).alias("stayed"))
+    values = ", ".join(f"{a}: string" for a in attrs)
+    nothing = F.lit(None).cast(f"struct<current: struct<{values}>, starts: array<struct<v: struct<{values}>, effective_from: timestamp_ntz, deleted_flg: string>>>")
+
+    def step(state: Column, row: Column) -> Column:
+        differs = functools.reduce(Column.__and__, [F.coalesce(row["now"][a] != state["current"][a], F.lit(False)) for a in attrs])
+        opens = ~row["_seed"] & (~row["stayed"] | state.isNull() | differs)
+        current = F.when(row["_seed"] | opens, row["now"]).otherwise(state["current"])
+
+        def start(at: Column, flag: str) -> Column:
+            return F.struct(current.alias("v"), at.alias("effective_from"), F.lit(flag).alias("deleted_flg"))
+
+        new = F.array_compact(F.array(F.when(opens, start(row["snapshot_date"], "N")), F.when(row["leaves"], start(row["_next_date"], "Y"))))
+        return F.struct(current.alias("current"), F.concat(F.coalesce(state["starts"], F.array()), new).alias("starts"))
+
+    folded = rows.groupBy(key).agg(F.aggregate(F.sort_array(F.collect_list(seen)), nothing, step)["starts"].alias("starts"))
+    return folded.select(key, F.inline("starts")).select(key, "v.*", "effective_from", "deleted_flg")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -102,7 +102,8 @@ def neighbours(df: DataFrame, key: str, time_col: str, tie_col: str, columns: Se
     prefix = prefix or direction
     cols = list(columns)
     bucket = F.floor(C.epoch_seconds(time_col) / F.lit(bucket_seconds)).cast("long")
-    d = df.withColumn("_nb_b", bucket)
+    # Rows without a key have no neighbours; dealt out by their ids, they fill no bucket either.
+    d = df.withColumn("_nb_b", F.when(F.col(key).isNull(), F.xxhash64(tie_col)).otherwise(bucket))
     w_in = Window.partitionBy(key, "_nb_b").orderBy(time_col, tie_col)
     w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = d.withColumn("_nb_rn", F.row_number().over(w_in)).withColumn("_nb_cnt", F.count(F.lit(1)).over(w_all))

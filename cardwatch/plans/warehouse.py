@@ -4,6 +4,7 @@ Layout under one root folder (a shared, cluster-visible path):
 
     tables/<table>/run=<n>-<id>/     new state of a table written by an attempt at run n
     extracts/<source>/run=<n>-<id>/  the landed source extract that it loaded
+    events/terminals/run=<n>-<id>/   version starts found in the snapshots of a run
     landed/<feed>/run=<n>-<id>/      rows of the files of a drop folder, as delivered
     resolved/transactions/run=<n>-…/ the batch with one row per key, as it was merged
     staging/transactions/batch_day=  one partition per staged transaction batch date
@@ -383,7 +384,10 @@ class Run:
             return self._current("terminals_hist")
         hist = self._table("terminals_hist")
         last = self.watermarks.get("terminals") if hist is not None else None
-        new = scd.scd2_from_snapshots(hist, batch, "terminal_id", TERMINAL_ATTRS, last_applied=last, mode=mode)
+        # Merging reads the version starts several times, so they are derived once and written.
+        events = self.wh.write_parquet(scd.snapshot_changes(hist, batch, "terminal_id", TERMINAL_ATTRS, last, mode),
+                                       f"{self.wh.root}/events/terminals/{self.folder}", "events:terminals")
+        new = scd.merge_events(hist, events, "terminal_id", TERMINAL_ATTRS)
         out = self._write_table("terminals_hist", new.select("terminal_id", *TERMINAL_ATTRS, *scd.VERSION_COLUMNS))
         self.watermarks["terminals"] = max(dates)
         return out
