@@ -58,18 +58,17 @@ def sequence_ends(at: list[int], penalty: list[int], length: int, go_on: bool =
     return out[::-1]
 
 
-def _possible_ends(ids: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions after which this document's tokens may be cut, ascending, with their penalties."""
-    stops = np.flatnonzero(is_end[ids[:-1]]) + 1
-    edges = np.concatenate([[0], stops, [len(ids)]])
-    wide = np.flatnonzero(np.diff(edges) > LONG_SENTENCE)
-    inner = [np.arange(edges[i] + STEP, edges[i + 1], STEP) for i in wide.tolist()]
-    at = np.concatenate([stops, *inner, [len(ids)]])
-    penalty = np.concatenate([np.full(len(stops), SENTENCE_PENALTY), np.full(len(at) - len(stops) - 1, INNER_PENALTY), [0]])
-    order = np.argsort(at, kind="stable")
-    at, penalty = at[order], penalty[order]
-    fresh = np.concatenate([np.diff(at) > 0, [True]])
-    return at[fresh], penalty[fresh]
+def possible_ends(ids: np.ndarray, doc_ends: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions after which the tokens of whole documents may be cut, ascending, with their penalties."""
+    penalty = np.full(len(ids) + 1, INNER_PENALTY)
+    penalty[1:][is_end[ids]] = SENTENCE_PENALTY
+    penalty[doc_ends] = 0
+    natural = np.concatenate([[0], np.flatnonzero(penalty < INNER_PENALTY)])
+    gaps = np.diff(natural)
+    steps = np.where(gaps > LONG_SENTENCE, (gaps - 1) // STEP, 0)
+    inner = np.repeat(natural[:-1], steps) + STEP * (np.arange(1, steps.sum() + 1) - np.repeat(np.cumsum(steps) - steps, steps))
+    at = np.sort(np.concatenate([natural[1:], inner]))
+    return at, penalty[at]
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, key: str = "doc_id",
@@ -83,50 +82,53 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, key:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
-        end = np.array([end_id], words.dtype)
+        end = np.array([end_id], words.dtype).tobytes()
         is_end = np.zeros(65536 if words.dtype.itemsize == 2 else words.tokenizer.get_vocab_size(), bool)
         for mark in SENTENCE_ENDS:
             is_end[words.tokenizer.encode(mark, add_special_tokens=False).ids[-1:]] = True
         sequence = TaskContext.get().partitionId() << 33
-        waiting: list[tuple] = []  # (key, ids still to place, place in the document, tokens of the document)
-        at, penalty, total = [], [], 0
-
-        def flush(final: bool) -> pa.RecordBatch | None:
-            nonlocal sequence, waiting, at, penalty, total
-            if not at:
-                return None
-            ends = sequence_ends(np.concatenate(at).tolist(), np.concatenate(penalty).tolist(), length, not final)
+        # Tokens of the open sequence, where they may be cut, and what is left of the document that they end with, if any.
+        ids, at, penalty = np.empty(0, words.dtype), np.empty(0, np.int64), np.empty(0, np.int64)
+        docs: list[tuple[int | None, int, int]] = []  # key, tokens placed before, tokens in all
+        encoded: list[bytes] = []
+        waiting = 0
+
+        def place(final: bool) -> pa.RecordBatch:
+            """The pieces of all sequences that are complete."""
+            nonlocal ids, at, penalty, docs, encoded, waiting, sequence
+            new = np.frombuffer(b"".join(encoded), words.dtype)
+            keys, before, sizes = zip(*docs, strict=True)
+            before, sizes = np.array(before), np.array(sizes)
+            doc_ends = np.cumsum(sizes - before)
+            cuts, costs = possible_ends(new, doc_ends[len(docs) - len(encoded):] - len(ids), is_end)
+            at, penalty = np.concatenate([at, cuts + len(ids)]), np.concatenate([penalty, costs])
+            ids = np.concatenate([ids, new])
+            ends = np.array(sequence_ends(at.tolist(), penalty.tolist(), length, not final))
             stop = ends[-1]
-            rows, rest, here, k, began = [], [], 0, 0, 0
-            for key_, ids, start, size in waiting:
-                done = 0
-                while done < len(ids) and here < stop:
-                    take = min(len(ids) - done, ends[k] - here)
-                    rows.append((key_, start + done, ids[done:done + take].astype("<u4").tobytes(), size, sequence, here - began))
-                    done, here = done + take, here + take
-                    if here == ends[k]:
-                        k, began, sequence = k + 1, here, sequence + 1
-                if done < len(ids):
-                    rest.append((key_, ids[done:], start + done, size))
-            kept = np.concatenate(at) > stop
-            at, penalty = [np.concatenate(at)[kept] - stop], [np.concatenate(penalty)[kept]]
-            waiting, total = rest, total - stop
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
+            bounds = np.union1d(doc_ends[doc_ends < stop], ends)
+            begins = np.concatenate([[0], bounds[:-1]])
+            doc, full = np.searchsorted(doc_ends, begins, side="right"), np.searchsorted(ends, begins, side="right")
+            start = begins - (doc_ends - sizes)[doc]
+            places = np.concatenate([[0], bounds]).astype(np.int32) * 4
+            pieces = pa.Array.from_buffers(pa.binary(), len(bounds), [None, pa.py_buffer(places), pa.py_buffer(ids[:stop].astype("<u4"))])
+            columns = [pa.array([keys[i] for i in doc.tolist()], pa.int64()), pa.array(start), pieces, pa.array(sizes[doc]),
+                       pa.array(sequence + full), pa.array(begins - np.concatenate([[0], ends])[full])]
+            sequence += len(ends)
+            left = int(np.searchsorted(doc_ends, stop, side="right"))
+            placed = np.maximum(before, stop - (doc_ends - sizes))
+            docs = [(keys[i], int(placed[i]), int(sizes[i])) for i in range(left, len(keys))]
+            ids, at, penalty, encoded, waiting = ids[stop:], at[at > stop] - stop, penalty[at > stop], [], waiting - int(stop)
+            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.concatenate([np.frombuffer(words.encode(t.as_py()), words.dtype), end])
-                cuts, costs = _possible_ends(ids, is_end)
-                waiting.append((k, ids, 0, len(ids)))
-                at.append(cuts + total)
-                penalty.append(costs)
-                total += len(ids)
-                if total >= LOT * length:
-                    yield flush(False)
-        if waiting:
-            yield flush(True)
+                encoded.append(words.encode(t.as_py()) + end)
+                size = len(encoded[-1]) // words.dtype.itemsize
+                docs.append((k, 0, size))
+                waiting += size
+                if waiting >= LOT * length:
+                    yield place(False)
+        if docs:
+            yield place(True)
 
     return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(run, PIECE)
