@@ -284,6 +284,17 @@ def test_mixing_reaches_target_shares(spark):
     assert total["x"] / (total["x"] + total["y"]) == pytest.approx(0.4, abs=0.03) and min(r.mix_copies for r in mixed) >= 1
 
 
+def test_mixing_again_replaces_the_rates_and_keeps_odd_rows(spark):
+    docs = spark.createDataFrame([(1, "z " * 50, "a"), (1, "z " * 50, "a"), (2, None, None), (3, "", "b"), (4, "ñ " * 2_000_000, "b")],
+                                 "doc_id long, text string, domain string")
+    once = mixing.mix(docs, mixing.domain_model(docs), {"a": 0.5, "b": 0.5})
+    again = mixing.mix(once, mixing.domain_model(docs), {"a": 0.5, "b": 0.5})
+    assert again.columns == [*docs.columns, "mix_rate", "mix_copies"]
+    assert sorted(r.doc_id for r in again.collect()) == [1, 1, 2, 3, 4] and mixing.mix(once, {}, {}).columns == again.columns
+    assert mixing.mix(docs.where("false"), mixing.domain_model(docs), {"a": 1.0}).count() == 0
+    assert set(mixing.tokens_per_byte(docs, FILE)) == {"a", "b"}
+
+
 def test_mixing_counts_real_tokens(spark):
     rng = random.Random(11)
     speech = {"en": "because between government the which with through would people should".split(),
