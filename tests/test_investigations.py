@@ -6,8 +6,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cardwatch import investigations, jobs
 from cardwatch.functions import columns as C
 from cardwatch.operators import fraud, scd, temporal
+from cardwatch.plans import warehouse as W
+from cardwatch.plans.workspace import fresh_folder
 from helpers import bag, rows, schema
 
 START = dt.datetime(2025, 3, 1)
@@ -93,3 +96,26 @@ def test_keys_missing_from_the_source_are_closed_once(spark):
     assert once.where("v = 'x'").collect() == hist.where("v = 'x'").collect()
     assert bag(once.where("k != 'gone'")) == bag(hist.where("k != 'gone'"))
     assert bag(scd.close_missing(once, keys, "k", ["v"], at)) == bag(once)
+
+
+def test_a_replay_reports_each_morning_what_was_known(spark, data_root):
+    folder, days = f"{data_root}/sf0.001", [dt.datetime(2025, 3, d) for d in (1, 2, 3)]
+    root = fresh_folder(spark, "test-replay-days")
+    changes = investigations.fraud_report_diff(spark, folder, days, root)
+    reports = bag(W.Warehouse(spark, root).read_report())
+    last = days[-1] + dt.timedelta(days=1)
+
+    # Everything delivered or changed by then, loaded at once.
+    known = jobs.inputs(spark, folder)
+    for name in known:
+        if name.startswith("src_"):
+            known[name] = known[name].where(C.change_time() < C.ts(last))
+        else:
+            known[name] = known[name].where("substr(regexp_extract(file_name, '_([0-9]{8})', 1), 1, 4) IN ('0103', '0203', '0303')")
+    at_once = W.run_daily(W.Warehouse(spark, fresh_folder(spark, "test-at-once")), known, last)
+    assert Counter({r: n for r, n in reports.items() if r[5] == last}) == bag(at_once)
+
+    net = Counter()
+    for day, *row, change, copies in changes.collect():
+        net[tuple(row)] += copies if change == "added" else -copies
+    assert +net == Counter({r[:5]: n for r, n in bag(at_once).items()}) and sum(net.values()) > 0
