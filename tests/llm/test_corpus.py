@@ -146,6 +146,21 @@ def test_every_repeated_run_goes_and_nothing_else(spark):
     assert kept_lines(spark, texts) == without_repeats(texts, 150)
 
 
+def test_long_texts_are_searched_in_blocks(spark, monkeypatch):
+    rng = random.Random(14)
+    stock = ["".join(rng.choices("abc ", k=rng.choice((0, 1, 8, 40, 160)))) + rng.choice(".,\n") for _ in range(300)]
+    texts = ["".join(rng.choices(stock, k=rng.randint(1, 60))) + rng.choice(("", "end")) for _ in range(40)]
+    texts += [texts[3] + texts[5], texts[7][40:]]
+    monkeypatch.setattr(line_dedup, "BLOCK", 200)
+    assert kept_lines(spark, texts) == without_repeats(texts, 150)
+
+
+def test_a_very_long_text_of_very_short_lines(spark):
+    rng = random.Random(15)
+    text = "".join(f"{rng.choice('abcdefghijklmnopqrstuvwxyz')}\n" for _ in range(1_000_000))
+    assert kept_lines(spark, [text, text[:2000]]) == [text, ""]
+
+
 def ids(text):
     return [*words.encoder(FILE).tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
