@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two versions of a text differ.
 
-A text becomes the set of its paragraphs, long ones in pieces of a few words. The fingerprint is an
+A text becomes the set of its paragraphs, long ones in pieces of a few words. The letters before a space decide whether a
+piece ends there, so an inserted word changes the pieces around it only. The fingerprint is an
 invertible Bloom lookup table of their digests: each digest is added to three cells. Subtracting two tables cancels
 what the texts share, and peeling cells that hold a single digest recovers those that differ. When too many
 differ for the table's size, both texts are sketched again in larger ones.
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.perfect_hash import mix
 
-PIECE_WORDS = 8
-#: A text begins with smaller pieces, so that versions of very short texts can be compared too.
-FIRST_PIECES = (1, 1, 1, 1, 2, 2, 4, 4)
+#: Words in a piece, on average.
+PIECE_WORDS = 6
+#: The first words are pieces of their own, so that versions of very short texts can be compared too.
+FIRST_WORDS = 8
+SPACE, BREAK = 32, 10
 CELLS = 24
 #: Texts sketched together.
 STEP = 500
@@ -29,16 +32,27 @@ TABLES = 3
 CHECK = np.uint64(0xFFFFFFFF)
 
 
+def pieces(text: str) -> list[bytes]:
+    """A text cut into its first words, then at line breaks and behind words whose last bytes say so."""
+    first = text.split(None, FIRST_WORDS)
+    out = [w.encode(errors="replace") for w in first[:FIRST_WORDS]]
+    if len(first) <= FIRST_WORDS:
+        return out
+    rest = first[-1]
+    while "  " in rest:  # it does not matter how far words are apart
+        rest = rest.replace("  ", " ")
+    # Four bytes in front let every gap look back that far.
+    rest = b"    " + rest.encode(errors="replace")
+    data = np.frombuffer(rest, np.uint8)
+    gaps = np.flatnonzero((data == SPACE) | (data == BREAK))[4:]
+    before = np.ndarray(len(rest) - 3, "<u4", rest, strides=1)[gaps - 4]
+    ends = gaps[(data[gaps] == BREAK) | ((before * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(PIECE_WORDS) == 0)].tolist()
+    return out + [rest[a:b] for a, b in zip([4, *[e + 1 for e in ends]], [*ends, len(rest)], strict=True) if a < b]
+
+
 def digests(text: str) -> np.ndarray:
-    """Distinct digests of a text's paragraph pieces; the k-th copy of a piece has a digest of its own."""
-    digest, found, small = xxhash.xxh64_intdigest, [], FIRST_PIECES
-    for line in text.split("\n"):
-        words, at = line.split(), 0
-        while small and at < len(words):
-            found.append(digest(" ".join(words[at:at + small[0]]).encode(errors="replace")))
-            at, small = at + small[0], small[1:]
-        found += [digest(" ".join(words[i:i + PIECE_WORDS]).encode(errors="replace")) for i in range(at, len(words), PIECE_WORDS)]
-    keys = np.sort(np.array(found, np.uint64))
+    """Distinct digests of a text's pieces; the k-th copy of a piece has a digest of its own."""
+    keys = np.sort(np.array(list(map(xxhash.xxh64_intdigest, pieces(text))), np.uint64))
     if len(keys) < 2:
         return keys
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -63,10 +77,9 @@ class Sketches:
 
     def toggle(self, text: np.ndarray, keys: np.ndarray, by: np.ndarray) -> None:
         """Add digests to the tables of their texts (by = 1) or take them out (by = -1)."""
-        spread, check = mix(keys, 1), mix(keys, 2) & CHECK
+        check = mix(keys, 2) & CHECK
         for t in range(TABLES):
-            at = ((spread >> np.uint64(20 * t)) & np.uint64(0xFFFFF)).astype(np.int64)
-            at = at % self.part[text] + t * self.part[text] + self.first[text]
+            at = (mix(keys, 10 + t) >> np.uint64(1)).astype(np.int64) % self.part[text] + t * self.part[text] + self.first[text]
             np.add.at(self.counts, at, by)
             np.bitwise_xor.at(self.keys, at, keys)
             np.bitwise_xor.at(self.checks, at, check)

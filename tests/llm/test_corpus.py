@@ -226,7 +226,25 @@ def test_sketches_recover_all_differences():
         assert paragraph_sketch.likeness([a], [b])[0] == pytest.approx(want)
 
 
+def test_an_inserted_word_leaves_versions_alike():
+    rng = random.Random(16)
+    words_ = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 8))) for _ in range(1200)]
+    text, other = words_[:400], words_[400:800]
+    own = paragraph_sketch.digests(" ".join(text))
+    for at, new in zip(range(0, 401, 8), words_[800:]):
+        version = paragraph_sketch.digests(" ".join([*text[:at], new, *text[at:]]))
+        assert 0.9 < paragraph_sketch.likeness([own], [version])[0] < 1
+    assert paragraph_sketch.likeness([own], [paragraph_sketch.digests(" ".join(other))])[0] < 0.1
+
+
+def test_pieces_hold_the_whole_text(texts):
+    for text in [*texts.values(), "a b c d e f g h", "a b c d e f g h  i\n\n j ", "\ud800 " * 20]:
+        have = b"".join(paragraph_sketch.pieces(text or "")).replace(b" ", b"")
+        assert have == re.sub(r"[ \n]", "", text or "").encode(errors="replace").replace(b"\x1c", b"\x1c" if b"\x1c" in have else b"")
+
+
 def test_equal_texts_have_equal_fingerprints(docs, none):
+    assert paragraph_sketch.compare_versions(docs.withColumn("other", docs.text).where("false"), "text", ["other"], ["doc_id"]).count() == 0
     rows = paragraph_sketch.compare_versions(docs.withColumn("other", docs.text), "text", ["other"], ["doc_id"])
     assert all(r.fingerprint == r.fingerprint_other and r.likeness_other == 1 for r in rows.collect())
 
