@@ -58,8 +58,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     chosen = docs.select(F.col("doc_id").alias("k")).orderBy(F.xxhash64("k"), "k").limit(STRING_ROWS)
     sample = docs.join(F.broadcast(chosen), docs.doc_id == F.col("k"), "left_semi")
-    weights = secret_scan.step_weights(secret_scan.labelled_strings(sample))
-    found = secret_scan.find_secrets(docs, weights)
+    weights, threshold = secret_scan.fit(secret_scan.labelled_strings(sample))
+    found = secret_scan.find_secrets(docs, weights, threshold)
     counts = [F.expr(f"CAST(size(filter(patterns, s -> s.kind = '{k}')) AS long) AS n_{k}") for k in secret_scan.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("patterns")), 256).alias("base_sha256"),
                         _joined(F.sort_array(F.concat("patterns", "random"))).alias("spans"))

@@ -2,7 +2,7 @@
 
 Two first-order Markov models of characters, one of random strings and one of ordinary identifiers, are counted from
 labelled samples. A candidate string is a secret if the mean log-likelihood ratio of its character steps
-favours the random model.
+favours the random model by more than it does for nearly all ordinary strings that were held out of the counting.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ WORDS = "^[+/_=-]*+(([A-Z]?[a-z]{3,}+|[A-Z]{3,}+(?![a-z]))[+/_=-]*+)++$"
 SIZE = len(ALPHABET) + 1  # place 0 stands for any other character
 #: The share of ordinary steps that go on to the next character, as placeholders like abcdef and 123456 do.
 IN_ORDER = 0.05
+#: The share that may go on to any character, so that names with pairs of letters unseen in the samples are no surprise.
+RARE = 0.2
+#: The least mean log-likelihood ratio of a secret's steps.
+LEAST_RATIO = 0.1
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
 
 
@@ -54,13 +58,52 @@ def pattern_spans(text: str) -> list[Column]:
     return [spans(text, k, i, LONG_HEX if k == "hex" else p, g, n) for i, (k, (p, g, n)) in enumerate(PATTERNS.items())]
 
 
+#: Three words each, joined as identifiers and paths are. Texts hold few of these, but logs and code hold many.
+JOINED = ("concat_ws('_', transform(w, x -> lower(x)))", "concat(lower(w[0]), initcap(w[1]), initcap(w[2]))",
+          "concat('/', concat_ws('/', transform(w, x -> lower(x))))", "concat(initcap(w[0]), initcap(w[1]), initcap(w[2]))",
+          "concat_ws('-', transform(w, x -> lower(x)))", "concat_ws('_', transform(w, x -> upper(x)))")
+
+
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """(value, random): the values of known patterns are random strings; strings too short to be secrets are
-    ordinary, and so are longer ones that are made of words."""
+    ordinary, and so are longer ones that are made of words, and identifiers and paths joined from words that follow each other."""
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t"))
     values = rows.select(F.concat(*pattern_spans("t")).alias("s")).select(F.explode("s.value").alias("value"), F.lit(True).alias("random"))
     plain = F.filter(F.regexp_extract_all("t", F.lit(f"({STRING}{{5,}})"), 1), lambda s: (F.char_length(s) < LEAST) | s.rlike(WORDS))
-    return values.unionByName(rows.select(F.explode(plain).alias("value"), F.lit(False).alias("random")))
+    words = rows.select(F.regexp_extract_all("t", F.lit(r"\b([A-Za-z][a-z]{2,11})\b"), 1).alias("words")).where(F.size("words") >= 3)
+    threes = words.select(F.posexplode(F.expr("transform(sequence(1, size(words) - 2, 3), i -> slice(words, i, 3))")).alias("i", "w"))
+    joined = F.expr(f"CASE i % {len(JOINED)} {' '.join(f'WHEN {i} THEN {j}' for i, j in enumerate(JOINED))} END")
+    ordinary = rows.select(F.explode(plain).alias("value")).unionByName(threes.select(joined.alias("value")))
+    return values.unionByName(ordinary.withColumn("random", F.lit(False)))
+
+
+def held_out(value: str = "value") -> Column:
+    """A fifth of all strings, told by their hash, that the threshold is set on."""
+    return F.pmod(F.xxhash64(value), F.lit(5)) == 0
+
+
+def _mean_step(value: str) -> str:
+    """The mean weight of a string's steps, given a column `weights`."""
+    return f"""aggregate(sequence(1, char_length({value}) - 1), 0D, (a, i) -> a + weights[
+        locate(substr({value}, i, 1), '{ALPHABET}') * {SIZE} + locate(substr({value}, i + 1, 1), '{ALPHABET}')])
+        / (char_length({value}) - 1)"""
+
+
+def _table(weights: list[float]) -> Column:
+    """One constant holds all weights, so that a step's weight is read by its place."""
+    return F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
+
+
+def fit(samples: DataFrame, false_alarms: float = 0.005) -> tuple[list[float], float]:
+    """Step weights and the threshold that at most about `false_alarms` of the ordinary strings pass.
+
+    The threshold comes from strings, long enough to be secrets, that the weights were not counted from. It is never below
+    LEAST_RATIO, since texts also hold names of words that no sample has.
+    """
+    weights = step_weights(samples.where(~held_out()))
+    ordinary = samples.where(held_out() & ~F.col("random") & (F.char_length("value") >= LEAST)).withColumn("weights", _table(weights))
+    limit = ordinary.agg(F.percentile_approx(F.expr(_mean_step("value")), 1 - false_alarms, 10_000)).first()[0]
+    return weights, max(LEAST_RATIO, limit or 0.0)
 
 
 def step_weights(samples: DataFrame, value: str = "value", random: str = "random") -> list[float]:
@@ -78,27 +121,23 @@ def step_weights(samples: DataFrame, value: str = "value", random: str = "random
         total = {k: sum(counts.get((k, a * SIZE + b), 0) for b in range(SIZE)) for k in (True, False)}
         for b in range(SIZE):
             p, q = ((counts.get((k, a * SIZE + b), 0) + 0.5) / (total[k] + 0.5 * SIZE) for k in (True, False))
-            out.append(math.log(p / ((1 - IN_ORDER) * q + IN_ORDER * (b == a + 1))))
+            out.append(math.log(p / ((1 - IN_ORDER - RARE) * q + IN_ORDER * (b == a + 1) + RARE / SIZE)))
     return out
 
 
-def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.1, key: str = "doc_id",
+def find_secrets(docs: DataFrame, weights: list[float], threshold: float = LEAST_RATIO, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """(doc_id, patterns, random) of every document: spans of the known patterns in the order of their places, and spans of
     other strings that the model finds random by more than `threshold` a step.
 
-    Spans have start, stop, kind and value, in code points. A null text is empty and has none.
+    Spans have start, stop, kind and value, in code points. A null text is empty and has none; repeated rows are searched one by
+    one, and long texts whole.
     """
     rows = (docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("t"))
             .select("doc_id", F.sort_array(F.concat(*pattern_spans("t"))).alias("patterns"),
                     spans("t", "random", len(PATTERNS), f"{STRING}{{{LEAST},}}", 0, LEAST).alias("strings")))
     other = F.filter("strings", lambda s: ~F.exists(
         "patterns", lambda p: (p["start"] < s["stop"]) & (s["start"] < p["stop"])))
-    # One constant holds all weights, so that a step's weight is read by its place.
-    table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
-    score = f"""aggregate(sequence(1, char_length(s.value) - 1), 0D, (a, i) -> a + weights[
-        locate(substr(s.value, i, 1), '{ALPHABET}') * {SIZE} + locate(substr(s.value, i + 1, 1), '{ALPHABET}')])
-        / (char_length(s.value) - 1)"""
     return (rows.select("doc_id", "patterns", other.alias("strings"))
-            .withColumn("weights", F.when(F.size("strings") > 0, table))
-            .select("doc_id", "patterns", F.expr(f"filter(strings, s -> {score} > {threshold})").alias("random")))
+            .withColumn("weights", F.when(F.size("strings") > 0, _table(weights)))
+            .select("doc_id", "patterns", F.expr(f"filter(strings, s -> {_mean_step('s.value')} > {threshold})").alias("random")))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm import (
     line_dedup, mixing, packing, paragraph_sketch, perfect_hash, quality_rules, secret_scan, simhash_dedup,
@@ -296,6 +297,31 @@ def test_secrets_of_letters_only(spark):
     assert [s.value for s in row.random] == [secret]
 
 
+def test_identifiers_are_no_secrets(spark, data_root):
+    """The keys are random strings made up for the test, the identifiers joined from words that the models never saw."""
+    rng = random.Random(17)
+    parts = """account balance buffer cache channel client cluster column config context counter cursor customer default device
+        driver engine error event factory field filter folder format handler header index invoice listener loader manager market
+        message monitor network number object option order packet parser payment pointer policy process product profile provider
+        query queue reader record region registry report request resource response result router sample scheduler schema script
+        server service session settings shard signal source status storage stream string summary switch symbol table target task
+        template thread timeout tracker transfer update upload user validator value vector version warehouse widget window worker""".split()
+    three = [rng.sample(parts, 3) for _ in range(900)]
+    names = {"camel": [a + b.title() + c.title() for a, b, c in three[:300]], "snake": ["_".join(x) for x in three[300:600]],
+             "path": ["/" + "/".join(x) for x in three[600:]]}
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    names |= {"keys": ["".join(rng.choices(letters + "0123456789", k=32)) for _ in range(300)],
+              "letters": ["".join(rng.choices(letters, k=32)) for _ in range(300)]}
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    weights, threshold = secret_scan.fit(secret_scan.labelled_strings(docs))
+    rows = [(kind, f"see {n} there") for kind, made in names.items() for n in made if len(n) >= secret_scan.LEAST]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id string, text string"), weights, threshold)
+    size = Counter(kind for kind, _ in rows)
+    share = {r.doc_id: r.n / size[r.doc_id] for r in found.where("size(random) > 0").groupBy("doc_id").agg(F.count("*").alias("n")).collect()}
+    assert all(share.get(k, 0) < 0.02 for k in ("camel", "snake", "path")), share
+    assert share["keys"] > 0.95 and share["letters"] > 0.95, share
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(7)
     rows = [(sentence(rng, 40) + ("zzbad word" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(800)]
