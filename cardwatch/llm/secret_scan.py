@@ -27,6 +27,8 @@ SIZE = len(ALPHABET) + 1  # place 0 stands for any other character
 IN_ORDER = 0.05
 #: The share that may go on to any character, so that names with pairs of letters unseen in the samples are no surprise.
 RARE = 0.2
+#: So many steps from each character are taken to follow how common the next one is in ordinary strings.
+BACK_OFF = 20
 #: The least mean log-likelihood ratio of a secret's steps.
 LEAST_RATIO = 0.1
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
@@ -116,11 +118,13 @@ def step_weights(samples: DataFrame, value: str = "value", random: str = "random
                  f"transform(sequence(1, char_length(v) - 1), i -> {place.format('i')} * {SIZE} + {place.format('i + 1')})")).alias("step"))
              .groupBy("random", "step").count())
     counts = {(r.random, r.step): r["count"] for r in steps.collect()}
+    ordinary = [sum(counts.get((False, a * SIZE + b), 0) for a in range(SIZE)) + 0.5 for b in range(SIZE)]
     out = []
     for a in range(SIZE):
         total = {k: sum(counts.get((k, a * SIZE + b), 0) for b in range(SIZE)) for k in (True, False)}
         for b in range(SIZE):
-            p, q = ((counts.get((k, a * SIZE + b), 0) + 0.5) / (total[k] + 0.5 * SIZE) for k in (True, False))
+            p = (counts.get((True, a * SIZE + b), 0) + 0.5) / (total[True] + 0.5 * SIZE)
+            q = (counts.get((False, a * SIZE + b), 0) + BACK_OFF * ordinary[b] / sum(ordinary)) / (total[False] + BACK_OFF)
             out.append(math.log(p / ((1 - IN_ORDER - RARE) * q + IN_ORDER * (b == a + 1) + RARE / SIZE)))
     return out
 
