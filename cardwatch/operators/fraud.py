@@ -91,6 +91,35 @@ def fraud_report(tx: DataFrame, terminals: DataFrame | None, cards: DataFrame, a
         "event_type", C.ts(as_of).alias("report_dt"))
 
 
+def hit_evidence(tx: DataFrame, terminals: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
+                 blacklist: DataFrame) -> DataFrame:
+    """One row per enriched transaction and rule that it breaks, with what the rule found.
+
+    `expired_at` is the expiry of the passport (rule 1) or contract (rule 2) that had passed, `blacklisted` tells for rule 1 whether
+    the passport is listed, and `related_ids` holds the other transactions: the nearest one in another city (rule 3), or the
+    rejections in card order (rule 4).
+    """
+    placed = temporal.with_terminal_city(tx.select("trans_id", "trans_date", "card_num", "oper_result", "terminal"), terminals)
+    partners = temporal.nearest_other_city(placed).select(
+        F.col("card_num").alias("_card"), F.col("trans_date").alias("_at"), F.col("city").alias("_city"), "partner")
+    base = temporal.reject_run_flag(placed, ids="rejections").join(partners, (
+        F.col("card_num") == F.col("_card")) & (F.col("trans_date") == F.col("_at")) & (F.col("terminal_city") == F.col("_city")), "left")
+    listed = blacklist.select(F.col("passport_num").alias("_listed")).distinct()
+    e = temporal.attach_client(base, cards, accounts, clients).join(listed, F.col("passport_num") == F.col("_listed"), "left")
+    at, is_listed, nothing = F.col("trans_date"), F.col("_listed").isNotNull(), F.array().cast("array<string>")
+    passport, contract = (F.when(at > F.col(c), F.col(c)) for c in ("passport_valid_to", "valid_to"))
+
+    def hit(rule: str, broken: Column, expired_at: Column | None = None, blacklisted: Column | None = None, related: Column = nothing) -> Column:
+        return F.when(broken, F.struct(
+            F.lit(rule).alias("event_type"), (F.lit(None) if expired_at is None else expired_at).cast("timestamp_ntz").alias("expired_at"),
+            (F.lit(None) if blacklisted is None else blacklisted).cast("boolean").alias("blacklisted"), related.alias("related_ids")))
+
+    hits = F.array_compact(F.array(
+        hit("1", passport.isNotNull() | is_listed, passport, is_listed), hit("2", contract.isNotNull(), contract),
+        hit("3", F.col("partner").isNotNull(), related=F.array("partner")), hit("4", F.col("reject_run"), related=F.col("rejections"))))
+    return e.select("trans_id", at.alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone", F.inline(hits))
+
+
 def client_cases(hits: DataFrame, current_clients: DataFrame) -> DataFrame:
     """One case per client with a hit: its current details, distinct transactions per rule, and the money that went through.
 

@@ -70,6 +70,20 @@ def merge_resolved(target: DataFrame | None, new: DataFrame, key: str, attrs: Se
                     F.when(F.col("row.date") != F.col("create_dt"), F.col("row.date")).alias("update_dt")))
 
 
+def state_versions(batch: DataFrame, key: str, attrs: Sequence[str], date_col: str = "file_date") -> DataFrame:
+    """What was known of each key from which batch date on: (key, attributes, known_from, known_to).
+
+    A batch date opens a version if the key is new or differs from the date that listed it before (two NULLs are equal), so a
+    return to older values does too. Within one date the greatest attributes count, as in `resolve_batch`. The versions known on
+    any date are the rows of an upsert of all batches up to it.
+    """
+    by_key = Window.partitionBy(key).orderBy(date_col)
+    states = batch.groupBy(key, date_col).agg(F.max(F.struct(*attrs)).alias("_state"))
+    opened = states.withColumn("_before", F.lag("_state").over(by_key)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    until = F.coalesce(C.just_before(F.lead(date_col).over(by_key)), C.open_end())
+    return opened.select(key, *[F.col(f"_state.{a}").alias(a) for a in attrs], F.col(date_col).alias("known_from"), until.alias("known_to"))
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The rows of `after` that `before` lacks or has with another value in any column (two NULLs are equal), with `action`
     'inserted' or 'updated'. Keys are unique in both."""

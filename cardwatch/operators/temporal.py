@@ -189,13 +189,47 @@ def city_hop_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans_d
     return j.withColumn(flag, F.coalesce(hit, F.lit(False))).drop("_ch_e", "_ch_b", "_n_cities", "_prev2", "_next2")
 
 
+def nearest_other_city(df: DataFrame, key: str = "card_num", time_col: str = "trans_date", id_col: str = "trans_id",
+                       city_col: str = "terminal_city", seconds: int = 3600) -> DataFrame:
+    """(key, time, city, partner): for every second and city in which a key occurs, the id of the row of another city that is
+    nearest in time, before or after, and less than `seconds` away; ties take the smallest id. Without such a row there is none.
+
+    Rows are first reduced to one per second, with its two smallest ids of different cities. A second with two cities holds its own
+    partners. Others look past the run of seconds with the same single city, on both sides. Each second is also dealt to the
+    buckets beside its own, so a group has at most 3 * `seconds` rows, however busy the key.
+    """
+    cities = (df.where(F.col(key).isNotNull() & F.col(city_col).isNotNull()).groupBy(key, time_col, F.col(city_col).alias("city"))
+              .agg(F.min(id_col).alias("id")))
+    moments = cities.groupBy(key, time_col).agg(F.sort_array(F.collect_list(F.struct("id", "city"))).alias("all")).select(
+        key, time_col, C.epoch_seconds(time_col).alias("e"), F.col("all.city").alias("cities"), F.slice("all", 1, 2).alias("places"))
+    moments = moments.withColumn("only", F.when(F.size("places") == 1, F.col("places")[0]["city"]))
+    home = F.floor(F.col("e") / F.lit(seconds)).cast("long")
+    dealt = moments.select("*", F.explode(F.array(home - 1, home, home + 1)).alias("b"))
+
+    def beside(order: Column) -> Column:
+        """The moment just before the run of the same single city, in this order."""
+        w = Window.partitionBy(key, "b").orderBy(order)
+        return F.when(~F.coalesce(F.col("only") == F.lag("only").over(w), F.lit(False)), F.lag(F.struct("e", "places")).over(w))
+
+    out = dealt.withColumn("before", beside(F.asc("e"))).withColumn("after", beside(F.desc("e")))
+    for name, order in (("before", F.asc("e")), ("after", F.desc("e"))):
+        so_far = Window.partitionBy(key, "b").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+    out = out.where(F.col("b") == home).select(
+        key, time_col, "e", F.array(F.struct("e", "places"), "before", "after").alias("near"), F.explode("cities").alias("city"))
+    found = F.expr(f"""array_min(filter(transform(filter(near, m -> m IS NOT NULL), m -> struct(
+        abs(m.e - e) AS gap, get(filter(m.places, p -> p.city != city), 0).id AS id)), m -> m.id IS NOT NULL AND m.gap < {seconds})).id""")
+    return out.select(key, time_col, "city", found.alias("partner")).where("partner IS NOT NULL")
+
+
 def reject_run_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans_date", tie_col: str = "trans_id",
                     result_col: str = "oper_result", amount_col: str = "amt", rejects: int = 3,
-                    seconds: int = 1200, decreasing: bool = False, flag: str = "reject_run") -> DataFrame:
+                    seconds: int = 1200, decreasing: bool = False, flag: str = "reject_run",
+                    ids: str | None = None) -> DataFrame:
     """Flag a 'SUCCESS' whose `rejects` immediately preceding rows on the key are all 'REJECT' and the
     earliest of them is less than `seconds` before it. With decreasing=True the amounts must also fall
-    strictly across the whole run."""
-    cols = [result_col, time_col] + ([amount_col] if decreasing else [])
+    strictly across the whole run. `ids` names a column for the `tie_col` values of the preceding rows, earliest first."""
+    cols = [result_col, time_col] + ([amount_col] if decreasing else []) + ([tie_col] if ids else [])
     nb = neighbours(df, key, time_col, tie_col, cols, n=rejects, direction="prev", prefix="_rr")
     cond = F.col(key).isNotNull() & (F.col(result_col) == "SUCCESS")
     for k in range(1, rejects + 1):
@@ -208,6 +242,8 @@ def reject_run_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans
             cond = cond & (cur > prev)
             prev = cur
     drop = [f"_rr{k}_{c}" for k in range(1, rejects + 1) for c in cols]
+    if ids:
+        nb = nb.withColumn(ids, F.array(*(F.col(f"_rr{k}_{tie_col}") for k in range(rejects, 0, -1))))
     return nb.withColumn(flag, F.coalesce(cond, F.lit(False))).drop(*drop)
 
 

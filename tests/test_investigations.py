@@ -119,3 +119,48 @@ def test_a_replay_reports_each_morning_what_was_known(spark, data_root):
     for day, *row, change, copies in changes.collect():
         net[tuple(row)] += copies if change == "added" else -copies
     assert +net == Counter({r[:5]: n for r, n in bag(at_once).items()}) and sum(net.values()) > 0
+
+
+@pytest.mark.parametrize("seconds", [60, 3600])
+def test_nearest_other_city_of_a_busy_card(spark, seconds):
+    rnd = random.Random(seconds)
+    tx = [(rnd.choice(["busy", "busy", "b", None]), START + dt.timedelta(seconds=rnd.choice([rnd.randrange(9000), 3600, 3599, 3601, 7200])), f"{i}",
+           rnd.choice(["x", "x", "x", "y", "z", None])) for i in range(500)]
+    tx += [("far", START + dt.timedelta(seconds=s), f"f{s}", c) for s, c in ((0, "x"), (seconds, "y"), (2 * seconds - 1, "x"))]
+    found = temporal.nearest_other_city(spark.createDataFrame(tx, schema("card_num:s,trans_date:t,trans_id:s,terminal_city:s")), seconds=seconds)
+    expect = {}
+    for card, at, _, city in tx:
+        near = [(abs((at - u).total_seconds()), i) for d, u, i, c in tx if card and city and c and d == card and c != city]
+        near = [n for n in near if n[0] < seconds]
+        if near:
+            expect[card, at, city] = min(near)[1]
+    assert {tuple(r)[:3]: r.partner for r in found.collect()} == expect and found.count() == len(expect)
+
+
+@pytest.mark.parametrize("part", ["sf0.001", "odd"])
+def test_every_report_row_has_evidence(spark, data_root, part):
+    evidence = investigations.fraud_hit_evidence(spark, f"{data_root}/{part}").cache()
+    what = ["event_dt", "passport", "fio", "phone", "event_type"]
+    report = bag(jobs.fraud_report(spark, f"{data_root}/{part}"), *what)
+    have = bag(evidence, *what)
+    assert {k: 1 if k[-1] == "1" else n for k, n in have.items()} == dict(report)
+    related = {"1": 0, "2": 0, "3": 1, "4": 3}
+    for r in evidence.collect():
+        assert len(r.related_ids) == related[r.event_type] and r.trans_id not in r.related_ids
+        assert (r.blacklisted is None) == (r.event_type != "1") and (r.expired_at is None or r.expired_at < r.event_dt)
+        assert r.event_type in "34" or r.expired_at or r.blacklisted
+
+
+def test_versions_known_on_each_day_equal_a_load_up_to_it(spark):
+    rnd = random.Random(5)
+    days = [START + dt.timedelta(days=d) for d in range(6)]
+    batch = spark.createDataFrame([(f"{rnd.randrange(30)}", rnd.choice(["a", "b", None]), rnd.choice(["x", None]), rnd.choice(days)) for _ in range(200)],
+                                  schema("id:s,u:s,v:s,file_date:t"))
+    versions = scd.state_versions(batch, "id", ["u", "v"]).cache()
+    for day in days:
+        known = versions.where((versions.known_from <= C.ts(day)) & (versions.known_to >= C.ts(day)))
+        assert bag(known, "id", "u", "v") == bag(scd.scd1_upsert(None, batch.where(batch.file_date <= C.ts(day)), "id", ["u", "v"]), "id", "u", "v")
+    starts = {(r.id, r.known_from): (r.u, r.v) for r in versions.collect()}
+    for (key, at), state in starts.items():
+        before = [t for k, t in starts if k == key and t < at]
+        assert not before or starts[key, max(before)] != state
