@@ -36,6 +36,8 @@ PLACES = np.uint64((1 << PLACE_BITS) - 1)
 WHOLE, SINGLE, BOTH = 1, 2, 3  # how a stretch goes on: repeated throughout, to be sorted by suffix, or both
 #: Different stretches with one token whose bytes may meet in one bucket.
 CROWD = 2000
+#: Rows or suffixes that a bucket holds on average. A task sorts its bucket in memory, so their number grows with the corpus, not their size.
+BUCKET_ROWS, BUCKET_SUFFIXES = 500_000, 3_000_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -209,6 +211,11 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         "lead": pa.array(lead[keep], mask=~edge[keep]), "rest": pa.array(rest[keep], mask=~edge[keep])})
 
 
+def buckets(total: int, size: int) -> int:
+    """How many buckets hold `total` rows or suffixes with `size` in each on average."""
+    return total // size + 1
+
+
 def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """(row, start, number): suffixes whose first `length` bytes also begin another suffix of the corpus."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,16 +253,17 @@ def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
 
     long_ = texts.where(F.octet_length("text") >= length)
     coarse = saved(long_.mapInArrow(scan, "token long, cover long, row long, start long, number long"), "stretches")
-    found = saved(coarse.repartitionByRange("token", "cover", "row", "start")
+    found = saved(coarse.repartitionByRange(buckets(coarse.count(), BUCKET_ROWS), "token", "cover", "row", "start")
                    .mapInArrow(_compare_stretches, "row long, start long, number long, how int, token long"), "stretches")
     open_ = (found.where(F.col("how") != WHOLE).groupBy("row")
              .agg(F.collect_list(F.struct("start", "number", "token")).alias("wanted")))
     fine = saved(long_.join(open_.hint("shuffle_hash"), "row").select("row", "text", "wanted").mapInArrow(
         suffixes, "row long, start long, number long, data binary, token long, lead long, rest long"), "suffixes")
-    near = (fine.where("token IS NOT NULL").repartition("token").select("row", "start", "number", "data")
+    close, apart = fine.agg(F.coalesce(F.sum("number"), F.lit(0)), F.count_if(F.col("token").isNull())).first()
+    near = (fine.where("token IS NOT NULL").repartition(buckets(close, BUCKET_SUFFIXES), "token").select("row", "start", "number", "data")
             .mapInArrow(_compare_near(length), "row long, start long, number long"))
     pairs = saved(fine.where("token IS NULL").select("lead", "rest", "row", "start").repartitionByRange(
-        "lead", "rest", "row", "start").mapInArrow(
+        buckets(apart, BUCKET_ROWS), "lead", "rest", "row", "start").mapInArrow(
         _compare_suffixes, "row long, start long, repeated boolean, lead long, rest long"), "suffixes")
     # At most two rows of each bucket stand for what lies at its edges.
     edges = pairs.where("lead IS NOT NULL")

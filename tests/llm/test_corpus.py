@@ -63,6 +63,14 @@ def test_crowded_stretches_give_the_same_result(docs, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.drop_repeated_strings(docs).collect()} == usual
 
 
+def test_a_larger_corpus_is_sorted_in_more_buckets_with_the_same_result(docs, monkeypatch):
+    usual = {r.doc_id: bytes(r.kept) for r in suffix_dedup.drop_repeated_strings(docs).collect()}
+    assert suffix_dedup.buckets(10 * suffix_dedup.BUCKET_ROWS, suffix_dedup.BUCKET_ROWS) == 11
+    monkeypatch.setattr(suffix_dedup, "BUCKET_ROWS", 200)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_SUFFIXES", 5000)
+    assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.drop_repeated_strings(docs).collect()} == usual
+
+
 def test_near_duplicates(docs, texts, none):
     prints = {i: simhash_dedup.fingerprint(t, 4) for i, t in texts.items()}
     group = {i: i for i in texts}
