@@ -124,15 +124,9 @@ def history_integrity(hist: DataFrame, key: str, table_name: str) -> DataFrame:
 
 def orphan_transactions(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Transactions with no client chain at their time, with the first missing link."""
-    chained = temporal.attach_client(tx.select("trans_id", "trans_date", "card_num"), cards, accounts, clients, how="left")
-    per_tx = chained.groupBy("trans_id", "trans_date", "card_num").agg(
-        F.max(F.col("card_key").isNotNull().cast("int")).alias("_card"),
-        F.max(F.col("acct_key").isNotNull().cast("int")).alias("_acct"),
-        F.max(F.col("client_id").isNotNull().cast("int")).alias("_client"),
-    )
-    reason = (F.when(F.col("_card") == 0, F.lit("no_card")).when(F.col("_acct") == 0, F.lit("no_account"))
-              .when(F.col("_client") == 0, F.lit("no_client")))
-    return per_tx.select("trans_id", "trans_date", "card_num", reason.alias("reason")).where(F.col("reason").isNotNull())
+    alone = temporal.first_missing_link(tx.select("trans_id", "trans_date", "card_num"), cards, accounts, clients)
+    reason = F.when(~F.col("has_card"), "no_card").when(~F.col("has_account"), "no_account").otherwise("no_client")
+    return alone.select("trans_id", "trans_date", "card_num", reason.alias("reason"))
 
 
 # -- directories ---------------------------------------------------------------------------------

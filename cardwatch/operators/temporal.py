@@ -53,21 +53,40 @@ def client_versions(clients: DataFrame) -> DataFrame:
         F.col("effective_from").alias("client_from"), F.col("effective_to").alias("client_to"))
 
 
-def attach_client(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
-                  at: str = "trans_date", how: str = "inner") -> DataFrame:
-    """Chain each transaction to the card, account and client versions valid at its time.
+def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """The chains of card, account and client versions that are valid at the same time, from `owned_from` to `owned_to`."""
+    out = card_versions(cards).join(account_versions(accounts), (F.col("account") == F.col("acct_key")) & (
+        F.col("card_from") <= F.col("acct_to")) & (F.col("acct_from") <= F.col("card_to")))
+    out = out.withColumn("owned_from", F.greatest("card_from", "acct_from")).withColumn("owned_to", F.least("card_to", "acct_to"))
+    out = out.join(client_versions(clients), (F.col("client") == F.col("client_id")) & (
+        F.col("owned_from") <= F.col("client_to")) & (F.col("client_from") <= F.col("owned_to")))
+    return out.withColumn("owned_from", F.greatest("owned_from", "client_from")).withColumn("owned_to", F.least("owned_to", "client_to"))
 
-    With how='inner' transactions missing any link drop out; with how='left' the link columns stay
-    NULL, which is how orphans are found. `deleted_flg` is ignored, as the fraud rules require.
+
+def _owned(card: Column, at: Column) -> Column:
+    return (card == F.col("card_key")) & (F.col("owned_from") <= at) & (at <= F.col("owned_to"))
+
+
+def attach_client(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, at: str = "trans_date") -> DataFrame:
+    """Chain each transaction to the card, account and client versions valid at its time; those missing any link drop out.
+
+    The histories are chained first, so that the transactions are moved once. A card has few owners, which are held in a hash
+    table, so that a busy card's transactions stream past them unsorted. `deleted_flg` is ignored, as the fraud rules require.
     """
+    owners = card_owners(cards, accounts, clients).hint("shuffle_hash")
+    return tx.join(owners, _owned(F.col("card_num"), F.col(at))).drop("owned_from", "owned_to")
+
+
+def first_missing_link(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, at: str = "trans_date") -> DataFrame:
+    """The transactions that no client is chained to at their time, with `has_card` and `has_account`: whether a card version is valid
+    then, and whether one of these leads to a valid account version."""
     t = F.col(at)
-    out = tx.join(card_versions(cards),
-                  (F.col("card_num") == F.col("card_key")) & (F.col("card_from") <= t) & (t <= F.col("card_to")), how)
-    out = out.join(account_versions(accounts),
-                   (F.col("account") == F.col("acct_key")) & (F.col("acct_from") <= t) & (t <= F.col("acct_to")), how)
-    out = out.join(client_versions(clients),
-                   (F.col("client") == F.col("client_id")) & (F.col("client_from") <= t) & (t <= F.col("client_to")), how)
-    return out
+    alone = tx.join(card_owners(cards, accounts, clients).hint("shuffle_hash"), _owned(F.col("card_num"), t), "left_anti")
+    valid_cards = card_versions(cards).hint("shuffle_hash")
+    out = alone.join(valid_cards, (F.col("card_num") == F.col("card_key")) & (F.col("card_from") <= t) & (t <= F.col("card_to")), "left")
+    valid_accounts = account_versions(accounts).hint("shuffle_hash")
+    out = out.join(valid_accounts, (F.col("account") == F.col("acct_key")) & (F.col("acct_from") <= t) & (t <= F.col("acct_to")), "left")
+    return out.groupBy(*tx.columns).agg(F.max(F.col("card_key").isNotNull()).alias("has_card"), F.max(F.col("acct_key").isNotNull()).alias("has_account"))
 
 
 def with_terminal_city(tx: DataFrame, terminals: DataFrame, include_deleted: bool = True) -> DataFrame:

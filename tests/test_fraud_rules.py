@@ -68,3 +68,12 @@ def test_rows_without_a_card_share_no_window_group(spark):
     assert {r.next1_trans_id for r in found.collect()} == {None}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "isnull(card_num" in plan and "xxhash64(trans_id" in plan
+
+
+def test_transactions_stream_past_the_owners_of_their_card(spark, tables):
+    moves, dims = tx(spark, ts("2019-12-31"), SWITCH), (tables["cards"], tables["accounts"], tables["clients"])
+    plan = temporal.attach_client(moves, *dims)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.lstrip("+- ").count("ShuffledHashJoin [card_num") == 1
+    unknown = tables["clients"].where("client_id != 'bob'")
+    missing = temporal.first_missing_link(moves.select("trans_id", "trans_date", "card_num"), dims[0], dims[1], unknown)
+    assert rows(missing, "trans_id", "has_card", "has_account") == [("t0", False, False), ("t1", True, True)]
