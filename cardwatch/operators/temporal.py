@@ -194,6 +194,8 @@ def city_hop_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans_d
         F.when(F.lag("_ch_b").over(wb) == F.col("_ch_b") - 1, F.lag("_latest2").over(wb)).alias("_prev2"),
         F.when(F.lead("_ch_b").over(wb) == F.col("_ch_b") + 1, F.lead("_earliest2").over(wb)).alias("_next2"),
     )
+    # Most cards are at rest in most hours, so few buckets can hold a hit.
+    around = around.where((F.col("_n_cities") >= 2) | F.col("_prev2").isNotNull() | F.col("_next2").isNotNull())
     j = rows.join(around, [key, "_ch_b"], "left")
     own = F.col(city_col)
     prev_other = F.try_element_at(F.filter("_prev2", lambda s: s["city"] != own), F.lit(1))

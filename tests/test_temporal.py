@@ -129,3 +129,8 @@ def test_reject_run_matches_plain_lag(spark):
     expect = {r[0] for r in df.select("trans_id", F.coalesce(cond, F.lit(False)).alias("hit")).where("hit").collect()}
     got = {r[0] for r in temporal.reject_run_flag(df).where("reject_run").select("trans_id").collect()}
     assert got == expect
+
+
+def test_hours_in_which_a_card_stays_in_one_city_are_not_joined(spark):
+    plan = temporal.city_hop_flag(tx(spark, random_tx(6)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_n_cities" in plan and any("Filter" in line and ">= 2" in line for line in plan.splitlines())
