@@ -243,29 +243,44 @@ def nearest_other_city(df: DataFrame, key: str = "card_num", time_col: str = "tr
     return out.select(key, time_col, "city", found.alias("partner")).where("partner IS NOT NULL")
 
 
+#: Length of a time bucket in the longest time that a run may take.
+RUN_BUCKET = 6
+
+
 def reject_run_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans_date", tie_col: str = "trans_id",
                     result_col: str = "oper_result", amount_col: str = "amt", rejects: int = 3,
                     seconds: int = 1200, decreasing: bool = False, flag: str = "reject_run",
                     ids: str | None = None) -> DataFrame:
     """Flag a 'SUCCESS' whose `rejects` immediately preceding rows on the key are all 'REJECT' and the
     earliest of them is less than `seconds` before it. With decreasing=True the amounts must also fall
-    strictly across the whole run. `ids` names a column for the `tie_col` values of the preceding rows, earliest first."""
-    cols = [result_col, time_col] + ([amount_col] if decreasing else []) + ([tie_col] if ids else [])
-    nb = neighbours(df, key, time_col, tie_col, cols, n=rejects, direction="prev", prefix="_rr")
+    strictly across the whole run. `ids` names a column for the `tie_col` values of a flagged row's run, earliest first.
+
+    A run takes less than `seconds`. Time is cut into buckets of RUN_BUCKET times as much, and the last `seconds` of each are also
+    dealt to the next one, so that a bucket holds every run that ends in it, however busy the key.
+    """
+    e = C.epoch_seconds(time_col)
+    span = F.lit(RUN_BUCKET * seconds)
+    home = F.floor(e / span).cast("long")
+    # Rows without a key have no run; dealt out by their ids, they fill no bucket either.
+    own = F.struct(F.when(F.col(key).isNull(), F.xxhash64(tie_col)).otherwise(home).alias("_rr_b"), F.lit(True).alias("_rr_own"))
+    late = F.col(key).isNotNull() & (e + seconds > (home + 1) * span)
+    ahead = F.when(late, F.struct((home + 1).alias("_rr_b"), F.lit(False).alias("_rr_own")))
+    dealt = df.select("*", F.inline(F.array_compact(F.array(own, ahead))))
+    w = Window.partitionBy(key, "_rr_b").orderBy(time_col, tie_col)
+
     cond = F.col(key).isNotNull() & (F.col(result_col) == "SUCCESS")
     for k in range(1, rejects + 1):
-        cond = cond & (F.col(f"_rr{k}_{result_col}") == "REJECT")
-    cond = cond & (C.epoch_seconds(time_col) - C.epoch_seconds(f"_rr{rejects}_{time_col}") < seconds)
+        cond = cond & (F.lag(result_col, k).over(w) == "REJECT")
+    cond = cond & (e - C.epoch_seconds(F.lag(time_col, rejects).over(w)) < seconds)
     if decreasing:
-        prev = F.col(amount_col)
-        for k in range(1, rejects + 1):
-            cur = F.col(f"_rr{k}_{amount_col}")
-            cond = cond & (cur > prev)
-            prev = cur
-    drop = [f"_rr{k}_{c}" for k in range(1, rejects + 1) for c in cols]
+        amounts = [F.col(amount_col), *(F.lag(amount_col, k).over(w) for k in range(1, rejects + 1))]
+        for later, earlier in zip(amounts, amounts[1:]):
+            cond = cond & (earlier > later)
+    found = {flag: F.coalesce(cond, F.lit(False))}
     if ids:
-        nb = nb.withColumn(ids, F.array(*(F.col(f"_rr{k}_{tie_col}") for k in range(rejects, 0, -1))))
-    return nb.withColumn(flag, F.coalesce(cond, F.lit(False))).drop(*drop)
+        found[ids] = F.array(*(F.lag(tie_col, k).over(w) for k in range(rejects, 0, -1)))
+    out = dealt.withColumns(found).where("_rr_own").drop("_rr_b", "_rr_own")
+    return out.withColumn(ids, F.when(F.col(flag), F.col(ids))) if ids else out
 
 
 # ---------------------------------------------------------------------------------------------

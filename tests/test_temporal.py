@@ -131,6 +131,11 @@ def test_reject_run_matches_plain_lag(spark):
     assert got == expect
 
 
+def test_reject_runs_need_no_join_and_no_summary_of_other_buckets(spark):
+    found = temporal.reject_run_flag(tx(spark, random_tx(5)), ids="run")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hours_in_which_a_card_stays_in_one_city_are_not_joined(spark):
     plan = temporal.city_hop_flag(tx(spark, random_tx(6)))._jdf.queryExecution().optimizedPlan().toString()
     assert "_n_cities" in plan and any("Filter" in line and ">= 2" in line for line in plan.splitlines())
