@@ -9,8 +9,11 @@ rate follows from the steps so far, so each step is one aggregation over a narro
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.words import encoder
@@ -41,20 +44,28 @@ def domain_model(labelled: DataFrame, text: str = "text", domain: str = "domain"
     return out
 
 
-def tokens_per_byte(labelled: DataFrame, tokenizer: str, text: str = "text", domain: str = "domain", rows: int = 100) -> dict[str, float]:
-    """How many tokens a byte of each domain's text makes, from at most `rows` whole texts each.
+def tokens_per_byte(labelled: DataFrame, tokenizer: str, text: str = "text", domain: str = "domain") -> dict[str, float]:
+    """How many tokens a byte of each domain's text makes, counted over all texts with a domain.
 
-    Tokenizers know the words of some languages better than others, so domains differ. The few texts are encoded here, one
-    partition of them at a time.
+    Tokenizers know the words of some languages better than others, so domains differ. Tasks encode the
+    texts; one row per domain comes back.
     """
-    at = F.row_number().over(Window.partitionBy("d").orderBy(F.xxhash64("t"), "t"))
-    texts = (labelled.where(F.col(domain).isNotNull() & (F.octet_length(text) > 0)).select(F.col(domain).alias("d"), F.col(text).alias("t"))
-             .withColumn("at", at).where(F.col("at") <= rows).toLocalIterator())
-    words, sizes = encoder(tokenizer), {}
-    for r in texts:
-        tokens, size = sizes.get(r.d, (0, 0))
-        sizes[r.d] = (tokens + len(words.encode(r.t)) // words.dtype.itemsize, size + len(r.t.encode()))
-    return {d: tokens / size for d, (tokens, size) in sizes.items()}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(tokenizer)
+        encode, width = words.encode, words.dtype.itemsize
+        for batch in batches:
+            tokens, sizes = Counter(), Counter()
+            for d, t, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                tokens[d] += len(encode(t))
+                sizes[d] += size
+            yield pa.RecordBatch.from_arrays([pa.array(sizes, batch.schema.field(0).type), pa.array([tokens[d] // width for d in sizes], pa.int64()),
+                                              pa.array(sizes.values(), pa.int64())], names=["d", "tokens", "bytes"])
+
+    texts = labelled.where(F.col(domain).isNotNull() & (F.octet_length(text) > 0)).select(
+        F.col(domain).alias("d"), F.col(text).alias("t"), F.octet_length(text).cast("long").alias("size"))
+    sums = texts.mapInArrow(count, f"d {texts.schema['d'].dataType.simpleString()}, tokens long, bytes long").groupBy("d").agg(
+        (F.sum("tokens") / F.sum("bytes")).alias("density"))
+    return {r.d: r.density for r in sums.collect()}
 
 
 def log_scores(model: dict[str, list[float]], counts: Column, size: Column) -> Column:

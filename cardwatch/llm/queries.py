@@ -87,11 +87,10 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_languages(docs: DataFrame) -> DataFrame:
-    """Mixes languages as domains, learned from a bounded sample of documents with a known language."""
-    chosen = (docs.where("lang IS NOT NULL").select(F.col("doc_id").alias("k")).orderBy(F.xxhash64("k"), "k").limit(TRAINING_ROWS))
-    sample = docs.join(F.broadcast(chosen), docs.doc_id == F.col("k"), "left_semi")
-    return mixing.mix(docs, mixing.domain_model(sample, "text", "lang"), LANGUAGE_WEIGHTS,
-                      per_byte=mixing.tokens_per_byte(sample, tokenizer_file(), "text", "lang"))
+    """Mixes languages as domains, learned from all documents with a known language."""
+    known = docs.where("lang IS NOT NULL")
+    return mixing.mix(docs, mixing.domain_model(known, "text", "lang"), LANGUAGE_WEIGHTS,
+                      per_byte=mixing.tokens_per_byte(known, tokenizer_file(), "text", "lang"))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -375,6 +375,13 @@ def test_mixing_counts_real_tokens(spark):
     assert total["en"] / total.total() == pytest.approx(0.7, abs=0.02)
 
 
+def test_tokens_per_byte_counts_every_text(spark):
+    rng = random.Random(12)
+    rows = [("a", sentence(rng, n % 30 + 1) + "\x1c x") for n in range(250)]
+    found = mixing.tokens_per_byte(spark.createDataFrame([*rows, ("a", None), (None, "y")], "domain string, text string"), FILE)
+    assert found == {"a": sum(len(ids(t)) - 1 for _, t in rows) / sum(len(t.encode()) for _, t in rows)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = f"{data_root}/sf0.001"
