@@ -19,8 +19,10 @@ from cardwatch.sources import feeds
 # -- feed audits ---------------------------------------------------------------------------------
 
 def repeated_lines(raw: DataFrame, columns: Sequence[str] = feeds.TXN_RAW_COLUMNS) -> DataFrame:
-    """Lines delivered more than once, identical in every column (NULLs equal), with their count."""
-    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Lines delivered more than once, identical in every column (NULLs equal), with their count.
+
+    Few lines repeat, so they are dealt out first: counting before that would hold whole input splits in memory for nothing."""
+    return raw.repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def transaction_corrections(valid: DataFrame) -> DataFrame:

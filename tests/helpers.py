@@ -30,3 +30,9 @@ def strings(*names):
 def schema(spec):
     kinds = {"s": T.StringType(), "t": T.TimestampNTZType(), "d": T.DecimalType(18, 2)}
     return T.StructType([T.StructField(n, kinds[k]) for n, k in (p.split(":") for p in spec.split(","))])
+
+
+def reduces_before_shuffle(df):
+    """Whether the plan's first shuffle gets rows that were grouped before."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Aggregate" in plan[plan.rindex("Exchange"):]

@@ -8,10 +8,10 @@ import pytest
 
 from cardwatch import investigations, jobs
 from cardwatch.functions import columns as C
-from cardwatch.operators import fraud, scd, temporal
+from cardwatch.operators import audit, fraud, scd, temporal
 from cardwatch.plans import warehouse as W
 from cardwatch.plans.workspace import fresh_folder
-from helpers import bag, rows, schema
+from helpers import bag, reduces_before_shuffle, rows, schema
 
 START = dt.datetime(2025, 3, 1)
 
@@ -164,3 +164,10 @@ def test_versions_known_on_each_day_equal_a_load_up_to_it(spark):
     for (key, at), state in starts.items():
         before = [t for k, t in starts if k == key and t < at]
         assert not before or starts[key, max(before)] != state
+
+
+def test_lines_are_dealt_out_before_repeats_are_counted(spark):
+    lines = spark.createDataFrame([("1", None), ("1", None), ("1", "a"), ("2", "a")], "x string, y string")
+    found = audit.repeated_lines(lines, ["x", "y"])
+    assert not reduces_before_shuffle(found)
+    assert [tuple(r) for r in found.collect()] == [("1", None, 2)]
