@@ -28,10 +28,12 @@ VERSION_COLUMNS = ["effective_from", "effective_to", "deleted_flg"]
 
 def resolve_batch(batch: DataFrame, key: str, attrs: Sequence[str], date_col: str) -> DataFrame:
     """Per key: attributes of the latest batch date (greatest attributes, NULLs lowest, within one
-    date), plus the first and last batch dates the key was seen in."""
+    date), plus the first and last batch dates the key was seen in.
+
+    Most keys come once, so rows are dealt out by key first: reducing them before that would sort whole input splits for nothing."""
     latest = F.max(F.struct(F.col(date_col), *[F.col(a) for a in attrs])).alias("_latest")
     return (
-        batch.groupBy(key)
+        batch.repartition(key).groupBy(key)
         .agg(latest, F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))
         .select(key, *[F.col(f"_latest.{a}").alias(a) for a in attrs], "_first", "_last")
     )

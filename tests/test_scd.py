@@ -2,7 +2,7 @@ import datetime as dt
 
 from cardwatch.functions import columns as C
 from cardwatch.operators import scd
-from helpers import rows, schema, ts
+from helpers import reduces_before_shuffle, rows, schema, ts
 
 ATTRS = ["terminal_type", "terminal_city", "terminal_address"]
 SNAP = "snapshot_date:t,terminal_id:s,terminal_type:s,terminal_city:s,terminal_address:s"
@@ -120,3 +120,10 @@ def test_extract_is_strictly_after_watermark(spark):
                                  ("c", ts("2020-01-01"), ts("2025-03-16"))], schema("k:s,create_dt:t,update_dt:t"))
     got = rows(scd.extract_changes(src, dt.datetime(2025, 3, 15)), "k")
     assert got == [("b",), ("c",)]
+
+
+def test_a_batch_is_dealt_out_by_key_before_it_is_reduced(spark):
+    batch = spark.createDataFrame([("1", "a", ts("2025-03-01")), ("1", None, ts("2025-03-02")), ("2", "b", ts("2025-03-02"))], schema("id:s,v:s,file_date:t"))
+    found = scd.resolve_batch(batch, "id", ["v"], "file_date")
+    assert not reduces_before_shuffle(found)
+    assert rows(found, "id", "v", "_first", "_last") == [("1", None, ts("2025-03-01"), ts("2025-03-02")), ("2", "b", ts("2025-03-02"), ts("2025-03-02"))]
