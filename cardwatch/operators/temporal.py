@@ -170,7 +170,8 @@ def city_hop_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans_d
 
     Exact and linear: with buckets of `seconds`, any two rows of one bucket are close enough, and
     partners can only sit in the neighbouring buckets. Per (key, bucket) we keep the number of cities
-    and, per city, its earliest and latest time, reduced map-side from the rows. A row is a hit if its
+    and, per city, its earliest and latest time. Both groupings use one shuffle, and as most cards are used
+    once an hour at most, nothing is reduced before it. A row is a hit if its
     bucket has a second city, or the latest other-city time of the previous bucket or the earliest
     other-city time of the next bucket is within reach. The per-bucket lists hold at most one entry
     per distinct city of that card and hour.
@@ -180,7 +181,7 @@ def city_hop_flag(df: DataFrame, key: str = "card_num", time_col: str = "trans_d
     rows = df.withColumn("_ch_e", e).withColumn("_ch_b", b)
     per_city = (
         rows.where(F.col(key).isNotNull() & F.col(city_col).isNotNull())
-        .groupBy(key, "_ch_b", city_col)
+        .repartition(key, "_ch_b").groupBy(key, "_ch_b", city_col)
         .agg(F.min("_ch_e").alias("_mn"), F.max("_ch_e").alias("_mx"))
     )
     per_bucket = per_city.groupBy(key, "_ch_b").agg(

@@ -139,3 +139,9 @@ def test_reject_runs_need_no_join_and_no_summary_of_other_buckets(spark):
 def test_hours_in_which_a_card_stays_in_one_city_are_not_joined(spark):
     plan = temporal.city_hop_flag(tx(spark, random_tx(6)))._jdf.queryExecution().optimizedPlan().toString()
     assert "_n_cities" in plan and any("Filter" in line and ">= 2" in line for line in plan.splitlines())
+
+
+def test_the_cities_of_a_card_and_hour_are_found_with_one_shuffle(spark):
+    plan = temporal.city_hop_flag(tx(spark, random_tx(6)))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_ch_b" in line]
+    assert shuffles and not any("terminal_city" in line for line in shuffles)
