@@ -352,15 +352,17 @@ class Run:
         watermark stays. Every row of the result is as repaired, with `action` 'inserted' or 'updated'; repairing again
         returns none. Lines that fail validation are quarantined as in a load.
         """
-        before = self._current("transactions")
+        before = dict(self.parts.get("transactions", {}))
         batch, days = self._stage_lines(feeds.check_transaction_feed(feeds.admitted_rows(raw, listing)))
         for day in days:
             log.info("repairing with the late transactions batch %s", day)
         if not days:
-            return before.select("trans_id", F.lit("updated").alias("action"), *TXN_TABLE_SCHEMA.fieldNames()[1:]).where("false")
-        after = self._upsert_transactions(batch)
-        ids = batch.select("trans_id").distinct()
-        return scd.changed_rows(before.join(ids, "trans_id", "left_semi"), after.join(ids, "trans_id", "left_semi"), "trans_id")
+            return self._current("transactions").select("trans_id", F.lit("updated").alias("action"), *TXN_TABLE_SCHEMA.fieldNames()[1:]).where("false")
+        self._upsert_transactions(batch)
+        after = self.parts["transactions"]
+        # Days that keep their folder hold no row of the batch, and rows that are the same in both drop out.
+        gone, new = ([a[day] for day in a if a[day] != b.get(day)] for a, b in ((before, after), (after, before)))
+        return scd.changed_rows(*(read_parts(self.spark, folders, TXN_TABLE_SCHEMA) for folders in (gone, new)), "trans_id")
 
     # -- blacklist: insert or touch ----------------------------------------------------------------
     def load_blacklist(self, raw: DataFrame, listing: DataFrame | None = None) -> DataFrame | None:

@@ -79,3 +79,14 @@ def test_the_repaired_table_equals_a_load_in_date_order(spark, data_root, folder
     run.load_transactions(jobs.raw(spark, f"{data_root}/{folder}", "txn_feed"), jobs.raw(spark, f"{data_root}/{folder}", "landing_files"))
     run.commit()
     assert bag(W.Warehouse(spark, root).table("transactions")) == bag(wh.table("transactions"))
+
+
+def test_a_repair_compares_only_the_days_that_it_rewrites(spark):
+    wh = W.Warehouse(spark, fresh_folder(spark, "test-late-days"))
+    run = wh.begin()
+    run.load_transactions(spark.createDataFrame([line("a", 1, "1,00"), line("b", 2, "2,00"), line("c", 4, "4,00")], TXN))
+    kept = run.commit().parts["transactions"]["2025-03-01"]
+    run = wh.begin()
+    changed = run.repair_transactions(spark.createDataFrame([line("b", 3, "3,00"), line("d", 3, "3,00")], TXN))
+    assert bag(changed, "trans_id", "action") == {("b", "updated"): 1, ("d", "inserted"): 1}
+    assert not [f for f in changed.inputFiles() if kept in f]
