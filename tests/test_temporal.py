@@ -145,3 +145,15 @@ def test_the_cities_of_a_card_and_hour_are_found_with_one_shuffle(spark):
     plan = temporal.city_hop_flag(tx(spark, random_tx(6)))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_ch_b" in line]
     assert shuffles and not any("terminal_city" in line for line in shuffles)
+
+
+def test_both_flags_equal_the_single_ones_and_move_rows_once(spark):
+    for seed, seconds in ((8, 300), (9, 3600)):
+        data = random_tx(seed, n=300, span=40 * seconds)
+        df = tx(spark, data)
+        both = temporal.hop_and_run_flags(df, hop_seconds=seconds, reject_seconds=1200)
+        assert both.count() == len(data)
+        assert {r[0] for r in both.where("city_hop").select("trans_id").collect()} == brute_city_hop(data, seconds)
+        assert bag(both.where("reject_run"), *df.columns) == bag(temporal.reject_run_flag(df).where("reject_run"), *df.columns)
+        plan = both._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
