@@ -6,7 +6,7 @@ Layout under one root folder (a shared, cluster-visible path):
     extracts/<source>/run=<n>-<id>/  the landed source extract that it loaded
     events/terminals/run=<n>-<id>/   version starts found in the snapshots of a run
     landed/<feed>/run=<n>-<id>/      rows of the files of a drop folder, as delivered
-    resolved/transactions/run=<n>-…/ the batch with one row per key, as it was merged
+    resolved/transactions/run=<n>-…/ the batch with one row per key, as it was merged into a table
     staging/transactions/batch_day=  one partition per staged transaction batch date
     quarantine/transactions/file_name=  rejected feed lines, one partition per file
     commits/run=<n>/                 the commit record of run n: watermarks and table locations
@@ -315,13 +315,13 @@ class Run:
         The table is kept as one folder per first-load day (`create_day`). Keys of the batch that are
         already in the table name the days to rewrite; new keys start new days. Every other day keeps
         its folder, so a daily run writes the new day plus the few days its corrections touch. The batch is reduced
-        to one row per key once, and that is written.
+        to one row per key once. Merging into a table reads that several times, so it is written; a first load reads it once.
         """
         parts = dict(self.parts.get("transactions", {}))
-        resolved = self.wh.write_parquet(scd.resolve_batch(batch, "trans_id", TXN_ATTRS, "file_date"),
-                                         f"{self.wh.root}/resolved/transactions/{self.folder}-{uuid.uuid4().hex[:8]}", "resolved:transactions")
+        resolved = scd.resolve_batch(batch, "trans_id", TXN_ATTRS, "file_date")
         target = None
         if parts:
+            resolved = self.wh.write_parquet(resolved, f"{self.wh.root}/resolved/transactions/{self.folder}-{uuid.uuid4().hex[:8]}", "resolved:transactions")
             current = read_parts(self.spark, parts.values(), TXN_TABLE_SCHEMA)
             # Any stored row matching a batch key has an id at least the batch's smallest id. Ids grow
             # with time, so this implied filter lets Parquet statistics skip all older row groups.

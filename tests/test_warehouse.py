@@ -110,3 +110,14 @@ def test_correction_rewrites_only_the_touched_day(spark):
     assert got == [("1", Decimal("11.00"), "REJECT", None, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 3)),
                    ("2", Decimal("20.00"), "SUCCESS", "T1", dt.datetime(2025, 3, 2), None),
                    ("3", Decimal("30.00"), "SUCCESS", "T2", dt.datetime(2025, 3, 3), None)]
+
+
+def test_only_a_merge_into_a_table_writes_the_reduced_batch(spark):
+    written = []
+    wh = W.Warehouse(spark, fresh_folder(spark, "test-writes"), on_write=lambda kind, path: written.append(kind))
+    for day in ("01", "02"):  # made-up feed lines
+        run = wh.begin()
+        run.load_transactions(_feed(spark, [(day, f"2025-03-{day} 10:00:00", "10,00", "c1", "PAYMENT", "SUCCESS", "T1", f"transactions_{day}032025.txt")]))
+        run.commit()
+        assert written.count("resolved:transactions") == int(day) - 1
+    assert wh.table("transactions").count() == 2
