@@ -85,30 +85,28 @@ def stream_terminal_history(spark: SparkSession, landing: str, wh: W.Warehouse)
     return wh.table("terminals_hist")
 
 
-def _touched_cards(batch_valid: DataFrame, previous: DataFrame | None) -> DataFrame:
+def _touched_cards(batch_valid: DataFrame, previous: DataFrame) -> DataFrame:
     """Cards whose transactions a batch changes: the cards it names, and the old card of any
     transaction it corrects."""
-    cards = batch_valid.select("card_num")
-    if previous is not None:
-        old = previous.join(batch_valid.select("trans_id").distinct(), "trans_id", "left_semi").select("card_num")
-        cards = cards.unionByName(old)
-    return cards.where(F.col("card_num").isNotNull()).distinct()
+    old = previous.join(batch_valid.select("trans_id").distinct(), "trans_id", "left_semi").select("card_num")
+    return batch_valid.select("card_num").unionByName(old).where(F.col("card_num").isNotNull()).distinct()
 
 
 def _stream_alerts(spark, landing, wh, name, flag_fn, columns):
     def apply(batch: DataFrame, batch_id: int) -> None:
         run = wh.begin()
-        previous = run._table("transactions")
-        valid = feeds.parse_transaction_feed(batch)
+        previous, old = run._table("transactions"), run._table(name)
         wm = run.watermarks.get("transactions", C.LOAD_EVERYTHING)
-        valid = valid.where(F.col("file_date") > C.ts(wm))
-        touched = _touched_cards(valid, previous)
-        current = run.load_transactions(batch)
-        scope = current.join(touched, "card_num", "left_semi")
-        fresh = flag_fn(scope).where(F.col("_alert")).select(*columns)
-        old = run._table(name)
-        kept = None if old is None else old.join(touched, "card_num", "left_anti").select(*columns)
-        alerts = fresh if kept is None else kept.unionByName(fresh)
+        scope = run.load_transactions(batch)
+        # The first batch brings all cards there are.
+        touched = None
+        if previous is not None:
+            valid = feeds.parse_transaction_feed(batch)
+            touched = _touched_cards(valid.where(F.col("file_date") > C.ts(wm)), previous)
+            scope = scope.join(touched, "card_num", "left_semi")
+        alerts = flag_fn(scope).where(F.col("_alert")).select(*columns)
+        if old is not None:
+            alerts = (old if touched is None else old.join(touched, "card_num", "left_anti")).select(*columns).unionByName(alerts)
         run._write_table(name, alerts)
         run.commit()
 
