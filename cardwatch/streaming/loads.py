@@ -124,7 +124,7 @@ def stream_city_hop_alerts(spark: SparkSession, landing: str, wh: W.Warehouse, t
 
     def flag(tx: DataFrame) -> DataFrame:
         with_city = temporal.with_terminal_city(tx, terminals)
-        return temporal.city_hop_flag(with_city, seconds=seconds, flag="_alert")
+        return temporal.hop_and_run_flags(with_city, hop_seconds=seconds, hop_flag="_alert")
 
     return _stream_alerts(spark, landing, wh, "city_hop_alerts", flag,
                           ["trans_id", "card_num", "trans_date", "terminal_city"])
