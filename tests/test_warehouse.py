@@ -121,3 +121,13 @@ def test_only_a_merge_into_a_table_writes_the_reduced_batch(spark):
         run.commit()
         assert written.count("resolved:transactions") == int(day) - 1
     assert wh.table("transactions").count() == 2
+
+
+def test_a_replayed_day_reads_only_its_own_lines(spark, small):
+    from cardwatch.functions import columns as C
+    day, by_day = dt.datetime(2025, 3, 5), jobs._feeds_by_day(spark, small)
+    found = jobs._as_known_on(spark, small, day, by_day)
+    for name, feed in jobs.DATED_FEEDS.items():
+        assert bag(found[name]) == bag(jobs.raw(spark, small, name).where(C.parse_file_date("file_name", feed) == C.ts(day)))
+        plan = found[name]._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(file_day" in plan
