@@ -52,13 +52,16 @@ def fraud_hits(tx: DataFrame, terminals: DataFrame | None, cards: DataFrame, acc
     elif "4" in rules:
         base = temporal.reject_run_flag(base, seconds=reject_seconds, rejects=rejects, decreasing=decreasing,
                                         flag="_hit4")
-    e = temporal.attach_client(base, cards, accounts, clients)
+    owners = temporal.card_owners(cards, accounts, clients)
+    if "1" in rules and blacklist is not None:
+        # Passports are looked up once for each owner, so that transactions are not moved for it.
+        bl = blacklist.select(F.col("passport_num").alias("_bl_passport"), F.col("entry_dt").alias("_bl_entry"))
+        owners = owners.join(bl, F.col("passport_num") == F.col("_bl_passport"), "left")
+    e = temporal.attach_owners(base, owners)
     flags = []
     if "1" in rules:
         listed = F.lit(False)
         if blacklist is not None:
-            bl = blacklist.select(F.col("passport_num").alias("_bl_passport"), F.col("entry_dt").alias("_bl_entry"))
-            e = e.join(bl, F.col("passport_num") == F.col("_bl_passport"), "left")
             listed = F.col("_bl_passport").isNotNull()
             if respect_entry_dt:
                 listed = listed & (F.col("_bl_entry") <= F.col("trans_date"))
@@ -107,7 +110,8 @@ def hit_evidence(tx: DataFrame, terminals: DataFrame, cards: DataFrame, accounts
     base = temporal.reject_run_flag(placed, ids="rejections").join(partners, (
         F.col("card_num") == F.col("_card")) & (F.col("trans_date") == F.col("_at")) & (F.col("terminal_city") == F.col("_city")), "left")
     listed = blacklist.select(F.col("passport_num").alias("_listed")).distinct()
-    e = temporal.attach_client(base, cards, accounts, clients).join(listed, F.col("passport_num") == F.col("_listed"), "left")
+    owners = temporal.card_owners(cards, accounts, clients).join(listed, F.col("passport_num") == F.col("_listed"), "left")
+    e = temporal.attach_owners(base, owners)
     at, is_listed, nothing = F.col("trans_date"), F.col("_listed").isNotNull(), F.array().cast("array<string>")
     passport, contract = (F.when(at > F.col(c), F.col(c)) for c in ("passport_valid_to", "valid_to"))
 

@@ -73,8 +73,12 @@ def attach_client(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients:
     The histories are chained first, so that the transactions are moved once. A card has few owners, which are held in a hash
     table, so that a busy card's transactions stream past them unsorted. `deleted_flg` is ignored, as the fraud rules require.
     """
-    owners = card_owners(cards, accounts, clients).hint("shuffle_hash")
-    return tx.join(owners, _owned(F.col("card_num"), F.col(at))).drop("owned_from", "owned_to")
+    return attach_owners(tx, card_owners(cards, accounts, clients), at)
+
+
+def attach_owners(tx: DataFrame, owners: DataFrame, at: str = "trans_date") -> DataFrame:
+    """`attach_client` for owners that were chained before; columns added to them come along."""
+    return tx.join(owners.hint("shuffle_hash"), _owned(F.col("card_num"), F.col(at))).drop("owned_from", "owned_to")
 
 
 def first_missing_link(tx: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, at: str = "trans_date") -> DataFrame:

@@ -171,3 +171,8 @@ def test_lines_are_dealt_out_before_repeats_are_counted(spark):
     found = audit.repeated_lines(lines, ["x", "y"])
     assert not reduces_before_shuffle(found)
     assert [tuple(r) for r in found.collect()] == [("1", None, 2)]
+
+
+def test_derived_tables_are_read_from_files_of_known_size(spark):
+    kept = jobs._materialise(spark.createDataFrame([("a", None)], "id string, city string"))
+    assert kept.inputFiles() and kept.collect() == [("a", None)]
