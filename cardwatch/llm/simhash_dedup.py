@@ -125,8 +125,11 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     prints: (id, fingerprint), both distinct. A key shared by very many fingerprints is dealt out as
     pairs of blocks, so no task holds the whole group, and only links that connect something new leave a task.
     """
-    keyed = prints.select("id", "fingerprint", F.explode(deletion_keys(F.col("fingerprint"), distance)).alias("k"))
-    keyed = keyed.select("id", "fingerprint", F.xxhash64("k.bit", "k.rest").alias("key"))
+    # Each row makes one key for every bit, so a table that looks small is dealt to all tasks first. Keys are then moved once, for
+    # counting and joining; most are rare, and counting them before that would only fill memory.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(tasks, "id").select("id", "fingerprint", F.explode(deletion_keys(F.col("fingerprint"), distance)).alias("k"))
+    keyed = keyed.select("id", "fingerprint", F.xxhash64("k.bit", "k.rest").alias("key")).repartition("key")
     crowded = (keyed.groupBy("key").count().where(F.col("count") > BLOCK)
                .select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")

@@ -13,6 +13,7 @@ from cardwatch.llm import (
     suffix_dedup, token_files, toxicity, words,
 )
 from cardwatch.plans.workspace import fresh_folder
+from helpers import reduces_before_shuffle
 
 SCHEMA = "doc_id long, text string, lang string, fingerprint string, row string"
 FILE = words.tokenizer_file()
@@ -98,6 +99,11 @@ def test_crowded_keys_are_compared_block_by_block(spark, monkeypatch):
     assert group == true
 
 
+def test_keys_are_dealt_out_before_they_are_counted(spark):
+    prints = spark.createDataFrame([(1, 1), (3, 3)], "id long, fingerprint long")
+    assert not reduces_before_shuffle(simhash_dedup.links(prints, 4))
+
+
 def test_repeated_passages_stay_once(docs, texts, none):
     kept = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert set(kept) == set(texts) and kept[42].text is None and kept[0].lang == "en"
