@@ -9,7 +9,6 @@ rate follows from the steps so far, so each step is one aggregation over a narro
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,24 +46,24 @@ def domain_model(labelled: DataFrame, text: str = "text", domain: str = "domain"
 def tokens_per_byte(labelled: DataFrame, tokenizer: str, text: str = "text", domain: str = "domain") -> dict[str, float]:
     """How many tokens a byte of each domain's text makes, counted over all texts with a domain.
 
-    Tokenizers know the words of some languages better than others, so domains differ. Tasks encode the
-    texts; one row per domain comes back.
+    Tokenizers know the words of some languages better than others, so domains differ. Spark counts the distinct
+    words of each domain first, so that tasks encode each of them once; one row per domain comes back.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
-        encode, width = words.encode, words.dtype.itemsize
         for batch in batches:
-            tokens, sizes = Counter(), Counter()
-            for d, t, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens[d] += len(encode(t))
-                sizes[d] += size
-            yield pa.RecordBatch.from_arrays([pa.array(sizes, batch.schema.field(0).type), pa.array([tokens[d] // width for d in sizes], pa.int64()),
-                                              pa.array(sizes.values(), pa.int64())], names=["d", "tokens", "bytes"])
-
-    texts = labelled.where(F.col(domain).isNotNull() & (F.octet_length(text) > 0)).select(
-        F.col(domain).alias("d"), F.col(text).alias("t"), F.octet_length(text).cast("long").alias("size"))
-    sums = texts.mapInArrow(count, f"d {texts.schema['d'].dataType.simpleString()}, tokens long, bytes long").groupBy("d").agg(
-        (F.sum("tokens") / F.sum("bytes")).alias("density"))
+            parts = batch.column(1).to_pylist()
+            words.encode(" ".join(p for p in parts if p))  # learns all words of the batch at once
+            tokens = [len(words.encode(p)) // words.dtype.itemsize for p in parts]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], names=["d", "part", "n", "tokens"])
+
+    texts = labelled.where(F.col(domain).isNotNull() & (F.octet_length(text) > 0))
+    # A text has one space less than it has parts between spaces; the null after them takes it off.
+    parts = texts.select(F.col(domain).alias("d"), F.explode(F.array_append(F.split(text, " "), F.lit(None))).alias("part"))
+    counts = parts.groupBy("d", "part").agg(F.count("*").alias("n"))
+    size = F.coalesce(F.octet_length("part") + 1, F.lit(-1))
+    sums = counts.mapInArrow(encode, f"d {texts.schema[domain].dataType.simpleString()}, part string, n long, tokens long").groupBy("d").agg(
+        (F.sum(F.col("n") * F.col("tokens")) / F.sum(F.col("n") * size)).alias("density"))
     return {r.d: r.density for r in sums.collect()}
 
 
@@ -128,7 +127,8 @@ def mix(docs: DataFrame, model: dict[str, list[float]], weights: dict[str, float
         "transform(odds, x -> x / aggregate(odds, 0D, (a, y) -> a + y))").alias("p"))
     usual = sum(per_byte.values()) / len(per_byte) if per_byte else 1.0
     density = sum((F.col("p")[k] * (per_byte or {}).get(d, usual) for k, d in enumerate(model)), F.lit(0.0))
-    rows = rows.select("doc", "hash", (F.col("size") * density).alias("tokens"), "p")
+    # Rates are fitted on the narrow table. Documents are kept with their probabilities, as counting features costs more than writing them.
+    rows = rows.select("doc", "hash", (F.col("size") * density).alias("tokens"), "p").checkpoint()
     narrow = rows.select("tokens", "p").checkpoint()
     names = list(model)
     have = narrow.agg(*(F.coalesce(F.sum(F.col("tokens") * F.col("p")[k]), F.lit(0.0)) for k in range(len(names)))).first()
